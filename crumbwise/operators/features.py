@@ -7,9 +7,10 @@ within a text, the pair term of two different stems a and b occurs ``c_a * c_b``
 the self pair ``a_a`` occurs ``c_a * (c_a - 1) / 2`` times.
 
 The vocabulary is compiled into *term parts* (:func:`term_parts`): each term matches as a
-whole stem, and each pair term also splits at every underscore into a left and a right
-stem.  Joining a text's stem counts to the parts and summing per term gives exact counts
-with work proportional to the text's distinct stems, never to its pairs.
+whole stem, and each pair term also splits at every underscore into a left stem and its
+right partner.  A text's stem counts join the parts by broadcast; a pair part then joins
+the text's count of its partner on (text, stem).  Work is proportional to the text's
+distinct stems times the parts per stem, never to its pairs.
 
 All per-text steps group by keys that start with the text, so after the one shuffle that
 makes texts distinct (:func:`distinct_texts`) they run without another exchange.
@@ -98,38 +99,32 @@ def term_parts(model: LinearModel) -> DataFrame:
 
 
 def _term_part_rows(model: LinearModel) -> int:
-    # Each term gives one whole part plus at most one part per underscore; counting the
-    # underscores of a model table is a bounded job over the vocabulary alone.
-    return model.n_terms + int(model.vocabulary.select(
-        F.sum(F.length("term") - F.length(F.regexp_replace("term", "_", "")))).first()[0] or 0)
-
-
-def stem_maps(texts: DataFrame, lexicon: Lexicon | None) -> DataFrame:
-    """(text, stems): each text's map of distinct stem to occurrences (empty if none)."""
-    counts = stem_counts(texts, lexicon)
-    entry = F.when(F.col("c") > 0, F.struct("stem", "c"))
-    return counts.groupBy(TEXT).agg(F.map_from_entries(F.collect_list(entry)).alias("stems"))
+    # Each term gives one whole part plus at most one part per underscore.
+    return model.n_terms + model.n_underscores
 
 
 def term_count_rows(texts: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
     """(text, feature_idx, count) for every text; count may be 0.
 
     Every text keeps at least one row (with null feature_idx when it matches nothing), so
-    scoring needs no join back to the texts.  A pair part only produces a row when its
-    partner stem is also in the text, found by a lookup in the text's stem map.
+    scoring needs no join back to the texts.  A pair part finds its partner's count with a
+    join on (text, stem); both sides are already partitioned by text, so with
+    ``spark.sql.requireAllClusterKeysForCoPartition=false`` the join needs no shuffle.
     """
-    maps = stem_maps(texts, lexicon)
+    counts = stem_counts(texts, lexicon)
     parts = broadcast_if_bounded(term_parts(model), _term_part_rows(model))
-    entries = maps.select(TEXT, "stems", F.explode_outer("stems").alias("stem", "c"))
-    matched = entries.join(parts, "stem", "left")
+    matched = counts.join(parts, "stem", "left")
+    partners = counts.where(F.col("c") > 0).select(
+        F.col(TEXT).alias("_ptext"), F.col("stem").alias("_pstem"), F.col("c").alias("_pc"))
+    paired = matched.join(partners, (F.col(TEXT) == F.col("_ptext"))
+                          & (F.col("partner") == F.col("_pstem")), "left")
     c = F.col("c")
-    partner = F.coalesce(F.try_element_at("stems", F.col("partner")), F.lit(0))
     n = (F.when(F.col("role") == "whole", c)
          .when(F.col("role") == "self", (c * (c - 1) / 2).cast("bigint"))
-         .when(F.col("role") == "pair", c * partner)
+         .when(F.col("role") == "pair", c * F.coalesce("_pc", F.lit(0)))
          .otherwise(F.lit(0)))
-    rows = matched.select(TEXT, F.when(n > 0, F.col("feature_idx")).alias("feature_idx"),
-                          n.alias("n"))
+    rows = paired.select(TEXT, F.when(n > 0, F.col("feature_idx")).alias("feature_idx"),
+                         n.alias("n"))
     return rows.groupBy(TEXT, "feature_idx").agg(F.sum("n").alias("count"))
 
 

@@ -14,8 +14,13 @@ from crumbwise.sources.model import LinearModel, current_model_id, load_model, p
 from crumbwise.sources.tables import read_table
 
 
+# Loaded models and lexicons per (application, folder): published model documents and the
+# lexicon are treated as immutable for the life of a session.
+_LOADED: dict[tuple[str, str], dict] = {}
+
+
 class Inputs:
-    """The tables of one folder, with the model and lexicon loaded once per run.
+    """The tables of one folder, with each model and the lexicon loaded once per session.
 
     ``model_id=None`` means the most recently published usable model.
     """
@@ -23,7 +28,9 @@ class Inputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        self._models: dict[int, LinearModel] = {}
+        shared = _LOADED.setdefault((spark.sparkContext.applicationId, tables_dir), {})
+        self._models: dict[int, LinearModel] = shared.setdefault("models", {})
+        self._shared = shared
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -36,13 +43,17 @@ class Inputs:
     def model_docs(self) -> DataFrame:
         return self.table("model_docs")
 
-    @cached_property
+    @property
     def current_model_id(self) -> int:
-        return current_model_id(self.model_docs)
+        if "current" not in self._shared:
+            self._shared["current"] = current_model_id(self.model_docs)
+        return self._shared["current"]
 
-    @cached_property
+    @property
     def previous_model_id(self) -> int:
-        return previous_model_id(self.model_docs)
+        if "previous" not in self._shared:
+            self._shared["previous"] = previous_model_id(self.model_docs)
+        return self._shared["previous"]
 
     def model(self, model_id: int | None = None) -> LinearModel:
         mid = self.current_model_id if model_id is None else model_id
@@ -50,9 +61,11 @@ class Inputs:
             self._models[mid] = load_model(self.model_docs, mid)
         return self._models[mid]
 
-    @cached_property
+    @property
     def lexicon(self) -> Lexicon:
-        return load_lexicon(self.table("lexicon_lines"))
+        if "lexicon" not in self._shared:
+            self._shared["lexicon"] = load_lexicon(self.table("lexicon_lines"))
+        return self._shared["lexicon"]
 
     def accepted(self, keep_columns: bool = False) -> DataFrame:
         """Breadcrumb rows that pass validation."""

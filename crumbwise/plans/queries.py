@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbwise.functions.text import tokens, tokens_or_empty
+from crumbwise.operators import analytics, evaluation, quality, reports, training
 from crumbwise.operators import features as feat
-from crumbwise.operators import reports
 from crumbwise.operators.scoring import class_rows, score_column, score_texts
 from crumbwise.plans.inputs import Inputs
+from crumbwise.plans.job import run_report_job
 from crumbwise.session import broadcast_if_bounded, scratch_dir
 from crumbwise.sources import model as models
-from crumbwise.sources.crumbs import split_valid, write_quarantine
+from crumbwise.sources.crumbs import reject_reason, split_valid, write_quarantine
 from crumbwise.sources.lexicon import lexicon_exceptions as parse_exceptions
 from crumbwise.sources.lexicon import lexicon_lemmas as parse_lemmas
+from crumbwise.sources.reports import R1_SCHEMA, R3_SCHEMA, read_json_report, write_json_report
+from crumbwise.streaming.reports import store_sums_table
 
 TEXT = feat.TEXT
 
@@ -319,3 +322,265 @@ def categorize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = inp.table("documents").select("doc_id", "text")
     scored = score_column(docs, "text", inp.model(), inp.lexicon, null_as_empty=True)
     return scored.select("doc_id", "categoryId", "category", "probability", "coverage")
+
+
+# ---------------------------------------------------------------- input quality
+
+def input_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of crumbs rows with each kind of defect."""
+    return quality.input_quality_report(Inputs(spark, tables_dir).crumbs)
+
+
+def late_crawl_rows(spark: SparkSession, tables_dir: str, hours: float = 24.0) -> DataFrame:
+    """Rows that arrived more than ``hours`` after their crawl."""
+    return quality.late_crawl_rows(Inputs(spark, tables_dir).crumbs, hours)
+
+
+def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered more than once, identical in every column."""
+    return quality.exact_duplicate_rows(Inputs(spark, tables_dir).crumbs)
+
+
+def latest_crawl_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest crawl of each store's breadcrumb."""
+    return quality.latest_crawl_snapshot(Inputs(spark, tables_dir).crumbs)
+
+
+def store_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores seen under more than one name."""
+    return quality.store_name_conflicts(Inputs(spark, tables_dir).crumbs)
+
+
+def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labeled texts assigned more than one category."""
+    return quality.label_conflicts(Inputs(spark, tables_dir).evaluation_rows())
+
+
+def unmatched_breadcrumbs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted texts the reports drop: no vocabulary term, or no items."""
+    scored = Inputs(spark, tables_dir).scored()
+    dropped = scored.where(~reports.is_kept())
+    reason = F.when(F.col("n_terms") == 0, F.lit("no_terms")).otherwise(F.lit("no_items"))
+    return dropped.groupBy("breadCrumbs", reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("noItems") > 0, F.col("noItems"))), F.lit(0)).cast("bigint")
+        .alias("items"))
+
+
+def store_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, every crumbs row accounted for as rejected, unmatched or kept."""
+    inp = Inputs(spark, tables_dir)
+    rows = inp.crumbs.where(F.col("storeId").isNotNull()).withColumn("reason", reject_reason())
+    tagged = score_column(rows, "breadCrumbs", inp.model(), inp.lexicon, null_as_empty=True)
+    return analytics.store_coverage_summary(tagged)
+
+
+# ---------------------------------------------------------------- store and category analytics
+
+def _r1(inp: Inputs) -> DataFrame:
+    return reports.breadcrumb_predictions(inp.scored())
+
+
+def store_category_mix_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's category mix, one row per store and class."""
+    inp = Inputs(spark, tables_dir)
+    mix = analytics.store_category_mix_long(reports.store_weighted_sums(inp.scored(), inp.model()), inp.model())
+    return mix.drop("class_idx")
+
+
+def store_top_categories(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
+    """Each store's largest categories by item-weighted share."""
+    inp = Inputs(spark, tables_dir)
+    mix = analytics.store_category_mix_long(reports.store_weighted_sums(inp.scored(), inp.model()), inp.model())
+    return analytics.store_top_categories(mix, top)
+
+
+def category_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept rows, items and stores per predicted category."""
+    return analytics.category_item_totals(_r1(Inputs(spark, tables_dir)))
+
+
+def category_store_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the model confidently says sell each category."""
+    return analytics.category_store_counts(store_predictions(spark, tables_dir))
+
+
+def store_category_item_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's share of kept items per predicted category."""
+    return analytics.store_category_item_share(_r1(Inputs(spark, tables_dir)))
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-category predictions and stores surviving several confidence thresholds."""
+    return analytics.threshold_sweep(Inputs(spark, tables_dir).scored())
+
+
+def low_confidence_predictions(spark: SparkSession, tables_dir: str, threshold: float = 0.4) -> DataFrame:
+    """Kept rows whose plain winning probability is below ``threshold``."""
+    return analytics.low_confidence_predictions(_r1(Inputs(spark, tables_dir)), threshold)
+
+
+def daily_category_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept rows and items per crawl day and predicted category."""
+    inp = Inputs(spark, tables_dir)
+    return analytics.daily_category_items(inp.scored(inp.accepted(keep_columns=True)))
+
+
+def store_mix_drift(spark: SparkSession, tables_dir: str, early: str = "2026-02",
+                    late: str = "2026-06") -> DataFrame:
+    """How far each store's category mix moved between two crawl months."""
+    inp = Inputs(spark, tables_dir)
+    return analytics.store_mix_drift(inp.scored(inp.accepted(keep_columns=True)), inp.model(), early, late)
+
+
+def store_probabilities_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R2 over the latest crawl of each store's breadcrumb only."""
+    inp = Inputs(spark, tables_dir)
+    latest = quality.latest_crawl_snapshot(inp.crumbs)
+    accepted = split_valid(latest).accepted
+    return reports.store_probabilities(inp.scored(accepted), inp.model())
+
+
+def approx_distinct_texts_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct texts per store."""
+    return analytics.approx_distinct_texts_per_store(Inputs(spark, tables_dir).crumbs)
+
+
+def approx_item_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of item counts per predicted category."""
+    return analytics.approx_item_quantiles_by_category(_r1(Inputs(spark, tables_dir)))
+
+
+def approx_top_oov_tokens(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
+    """The out-of-vocabulary stems found in the most accepted rows (a top-k report)."""
+    counts = oov_token_frequency(spark, tables_dir)
+    return (counts.orderBy(F.col("rows").desc(), F.col("stem")).limit(top)
+            .select("stem", F.col("rows").cast("double").alias("rows_estimate")))
+
+
+def model_vocabulary_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each vocabulary term matches accepted rows; unmatched terms show zeros."""
+    inp = Inputs(spark, tables_dir)
+    model = inp.model()
+    weights = _text_weights(inp.accepted())
+    terms = feat.term_counts(weights.select(TEXT), model, inp.lexicon)
+    usage = (terms.join(weights, TEXT)
+             .groupBy("feature_idx").agg(F.sum("w").alias("rows"),
+                                         F.sum(F.col("count") * F.col("w")).alias("occurrences"),
+                                         F.sum("w_items").alias("items")))
+    return (model.vocabulary.join(usage, "feature_idx", "left")
+            .select("term", "feature_idx",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "occurrences", "items")]))
+
+
+# ---------------------------------------------------------------- model evaluation
+
+def model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of every usable model on labeled breadcrumbs."""
+    inp = Inputs(spark, tables_dir)
+    labels = inp.evaluation_rows()
+    parts = [evaluation.accuracy(labels, inp.model(mid), inp.lexicon)
+             for mid in models.valid_model_ids(inp.model_docs)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def model_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labeled category against predicted category."""
+    inp = Inputs(spark, tables_dir)
+    return evaluation.confusion_matrix(inp.evaluation_rows(), inp.model(), inp.lexicon)
+
+
+def per_class_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-category precision and recall on labeled breadcrumbs."""
+    inp = Inputs(spark, tables_dir)
+    return evaluation.precision_recall(inp.evaluation_rows(), inp.model(), inp.lexicon)
+
+
+def label_source_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each label source agrees with the model."""
+    inp = Inputs(spark, tables_dir)
+    return evaluation.label_source_agreement(inp.evaluation_rows(), inp.model(), inp.lexicon)
+
+
+def model_version_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category of the current model, how often the previous model agrees."""
+    inp = Inputs(spark, tables_dir)
+    texts = feat.distinct_texts(reports.filter_nonempty(inp.crumbs))
+    return evaluation.version_agreement(texts, inp.model(), inp.model(inp.previous_model_id), inp.lexicon)
+
+
+# ---------------------------------------------------------------- job, sinks, upserts, training
+
+def write_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write R1 as gzip JSON lines into ``target`` (replacing it) and read it back."""
+    target = target or scratch_dir(spark, "breadcrumb-predictions")
+    write_json_report(breadcrumb_predictions(spark, tables_dir), target)
+    return read_json_report(spark, target, R1_SCHEMA)
+
+
+def report_folders(root: str) -> dict[str, str]:
+    """The three report folders of a job run below ``root``."""
+    return {"store_probabilities_path": f"{root}/store_probabilities",
+            "store_predictions_path": f"{root}/store_predictions",
+            "breadcrumb_predictions_path": f"{root}/breadcrumb_predictions"}
+
+
+def run_job_on_folder(spark: SparkSession, tables_dir: str, root: str, oov: str = "drop",
+                      threshold: float = 0.5) -> DataFrame:
+    """Run the report job on the folder's tables into ``root`` and return R3 read back."""
+    inp = Inputs(spark, tables_dir)
+    folders = report_folders(root)
+    run_report_job(spark, inp.crumbs, inp.model_docs, inp.table("lexicon_lines"),
+                   oov=oov, threshold=threshold, quarantine_path=f"{root}/quarantine", **folders)
+    r3 = read_json_report(spark, folders["store_predictions_path"], R3_SCHEMA)
+    return r3.orderBy("storeId", "categoryId")
+
+
+def breadcrumb_report_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The batch job: write R1, R2 and R3 and return R3 as written."""
+    return run_job_on_folder(spark, tables_dir, root or scratch_dir(spark, "report-job"))
+
+
+def merge_store_sums(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge daily ingest batches into a store sums table by upsert and return the table.
+
+    Batches are the rows of each UTC ingest date.  The first half of the days is merged,
+    then every day: the repeated days are recognised and skipped, so nothing counts twice.
+    """
+    inp = Inputs(spark, tables_dir)
+    model = inp.model()
+    table = store_sums_table(spark, root or scratch_dir(spark, "store-sums"))
+    rows = inp.accepted(keep_columns=True).withColumn("batch_id", F.to_date("ingestedAt").cast("string"))
+    scored = inp.scored(rows)
+    kept = reports.filter_covered(scored)
+    n = F.col("noItems").cast("double")
+    per_batch = kept.groupBy("batch_id", "storeId").agg(
+        F.min("storeName").alias("storeName"), F.sum("noItems").alias("noItems"),
+        *[F.sum(n * F.get("probabilities", c)).alias(f"_s{c}") for c in range(model.n_classes)],
+        F.sum(n * F.col("coverage")).alias("coverage_sum"))
+    per_batch = per_batch.select(
+        "batch_id", "storeId", "storeName", "noItems",
+        F.array(*[F.col(f"_s{c}") for c in range(model.n_classes)]).alias("weighted_sums"),
+        "coverage_sum").persist()
+    try:
+        days = sorted(r.batch_id for r in per_batch.select("batch_id").distinct().collect())
+        table.merge(per_batch.where(F.col("batch_id").isin(days[: len(days) // 2])))
+        table.merge(per_batch)
+    finally:
+        per_batch.unpersist()
+    return table.read().select("storeId", "storeName", "noItems", "weighted_sums", "coverage_sum")
+
+
+def train_ovr_model(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Fit a one-vs-rest model on labeled breadcrumbs for the current model's classes,
+    publish it as a model document table, and return its weights as rows."""
+    inp = Inputs(spark, tables_dir)
+    labels = inp.evaluation_rows()
+    trained = training.train_ovr_model(labels, inp.model(), inp.lexicon)
+    doc = training.model_document(spark, trained, model_id=inp.current_model_id * 1000 + 1,
+                                  model_name="trained_ovr")
+    doc.write.mode("errorifexists").parquet(output or scratch_dir(spark, "trained-model"))
+    return trained.rows

@@ -36,10 +36,15 @@ class BreadcrumbInput:
 
     accepted: DataFrame
     rejected: DataFrame
-    observation: Observation
+    observation: Observation | None = None
 
     def rejected_counts(self) -> dict[str, int]:
-        """Rejected rows by reason; available once an action on ``accepted`` has run."""
+        """Rejected rows by reason; available once an action on ``accepted`` has run.
+
+        Requires the input to have been split with ``observe=True``.
+        """
+        if self.observation is None:
+            raise ValueError("rows were split without observing rejected counts")
         got = self.observation.get
         return {reason: int(got.get(reason, 0) or 0) for reason in REJECT_REASONS}
 
@@ -52,17 +57,21 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return reader.format(fmt).load(path)
 
 
-def split_valid(raw: DataFrame, keep_columns: bool = False) -> BreadcrumbInput:
+def split_valid(raw: DataFrame, keep_columns: bool = False, observe: bool = False) -> BreadcrumbInput:
     """Split rows into accepted and rejected ones; count rejects by reason as a side metric.
 
     ``accepted`` keeps the four input columns (all columns if ``keep_columns``), values
-    unchanged and repeated rows kept.  The counts come from an ``Observation`` filled by
-    the first action over ``accepted``, so counting costs no extra pass.
+    unchanged and repeated rows kept.  With ``observe`` the counts by reason come from an
+    ``Observation`` filled by the first action over ``accepted``, so counting costs no
+    extra pass.
     """
     tagged = raw.withColumn("reason", reject_reason())
-    observation = Observation("rejected_rows")
-    observed = tagged.observe(
-        observation, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS])
+    observation = None
+    observed = tagged
+    if observe:
+        observation = Observation("rejected_rows")
+        observed = tagged.observe(
+            observation, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS])
     columns = raw.columns if keep_columns else list(INPUT_COLUMNS)
     accepted = observed.where(F.col("reason").isNull()).select(*columns)
     rejected = tagged.where(F.col("reason").isNotNull())
@@ -83,3 +92,15 @@ def rejection_counts(rejected: DataFrame) -> DataFrame:
     return (reasons.join(counts, "reason", "left")
             .select("reason", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "ord")
             .orderBy("ord").drop("ord"))
+
+
+# DuckDB statements over a table named crumbs, used to test the Spark versions.
+READ_BREADCRUMBS_SQL = """
+SELECT storeId, storeName, breadCrumbs, noItems FROM crumbs
+WHERE storeId IS NOT NULL AND breadCrumbs IS NOT NULL AND length(breadCrumbs) > 0
+  AND noItems IS NOT NULL
+"""
+
+FILTER_NONEMPTY_SQL = """
+SELECT * FROM crumbs WHERE breadCrumbs IS NOT NULL AND length(breadCrumbs) > 0
+"""

@@ -112,6 +112,31 @@ class Lexicon:
 
 
 def load_lexicon(lines: DataFrame) -> Lexicon:
-    """Build the stem dictionary from lexicon lines and count it for the broadcast check."""
-    stems = stem_dictionary(lexicon_lemmas(lines), lexicon_exceptions(lines))
+    """Build the stem dictionary from lexicon lines and count it for the broadcast check.
+
+    The dictionary is small and read by every scoring job, so it is kept in memory (and
+    recomputed from the lines if an executor holding it is lost).
+    """
+    stems = stem_dictionary(lexicon_lemmas(lines), lexicon_exceptions(lines)).persist()
     return Lexicon(stems=stems, n_forms=stems.count())
+
+
+# DuckDB statements of the lexicon parsing over a table named lexicon_lines, used to test
+# the Spark versions.
+LEXICON_LEMMAS_SQL = """
+SELECT DISTINCT f[1] AS lemma, CASE WHEN f[2] = 's' THEN 'a' ELSE f[2] END AS pos
+FROM (SELECT string_split_regex(rtrim(line, E' \\t\\r\\n'), ' +') AS f, line
+      FROM lexicon_lines
+      WHERE file_name IN ('index.noun', 'index.verb', 'index.adj', 'index.adv'))
+WHERE NOT starts_with(line, '  ') AND length(rtrim(line, E' \\t\\r\\n')) > 0 AND f[2] IS NOT NULL
+"""
+
+LEXICON_EXCEPTIONS_SQL = """
+SELECT DISTINCT f[1] AS form, pos, unnest(f[2:]) AS lemma
+FROM (SELECT string_split_regex(rtrim(line, E' \\t\\r\\n'), ' +') AS f,
+             CASE file_name WHEN 'noun.exc' THEN 'n' WHEN 'verb.exc' THEN 'v'
+                            WHEN 'adj.exc' THEN 'a' ELSE 'r' END AS pos
+      FROM lexicon_lines
+      WHERE file_name IN ('noun.exc', 'verb.exc', 'adj.exc', 'adv.exc')
+        AND length(rtrim(line, E' \\t\\r\\n')) > 0)
+"""

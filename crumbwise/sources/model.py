@@ -204,6 +204,7 @@ class LinearModel:
     n_weights: int
     vocabulary: DataFrame
     weights: DataFrame
+    n_underscores: int = 0
 
     @property
     def n_classes(self) -> int:
@@ -231,6 +232,11 @@ def load_model(model_docs: DataFrame, model_id: int | None = None) -> LinearMode
     if not check[0].valid:
         raise ModelError(f"model {model_id} is not usable: {check[0].reason}")
     rows = classes_table(model_docs, model_id).orderBy("class_idx").collect()
+    # Vocabulary and weights are bounded by the model and read by every scoring job, so
+    # they are kept in memory (recomputed from the document if an executor is lost).
+    vocabulary = vocabulary_table(model_docs, model_id).persist()
+    underscores = vocabulary.select(
+        F.sum(F.length("term") - F.length(F.regexp_replace("term", "_", "")))).first()[0]
     return LinearModel(
         model_id=int(model_id),
         category_ids=tuple(int(r.categoryId) for r in rows),
@@ -238,7 +244,8 @@ def load_model(model_docs: DataFrame, model_id: int | None = None) -> LinearMode
         intercepts=tuple(float(r.intercept) for r in rows),
         n_terms=int(check[0].n_terms),
         n_weights=int(check[0].n_weights),
-        vocabulary=vocabulary_table(model_docs, model_id),
-        weights=weights_table(model_docs, model_id),
+        vocabulary=vocabulary,
+        weights=weights_table(model_docs, model_id).persist(),
+        n_underscores=int(underscores or 0),
     )
 

@@ -69,6 +69,22 @@ def stem_counts(texts: DataFrame, lexicon: Lexicon | None) -> DataFrame:
             .agg(F.count("stem").alias("c")))
 
 
+def stem_pairs(counts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(text, a, b, n, *carry): every stem pair of each text with its occurrences, no
+    vocabulary filter.
+
+    ``counts`` are (text, stem, c, *carry) rows partitioned by text, c > 0.  Pairs join a
+    text's distinct stems with each other (a <= b), so a text costs d(d+1)/2 rows for d
+    distinct stems however long it is.
+    """
+    left = counts.select(TEXT, F.col("stem").alias("a"), F.col("c").alias("ca"), *carry)
+    right = counts.select(F.col(TEXT).alias("_t"), F.col("stem").alias("b"), F.col("c").alias("cb"))
+    joined = left.join(right, (F.col(TEXT) == F.col("_t")) & (F.col("a") <= F.col("b")))
+    n = F.when(F.col("a") == F.col("b"), (F.col("ca") * (F.col("ca") - 1) / 2).cast("bigint")) \
+        .otherwise(F.col("ca") * F.col("cb"))
+    return joined.select(TEXT, "a", "b", n.alias("n"), *carry).where(F.col("n") > 0)
+
+
 def term_parts(model: LinearModel) -> DataFrame:
     """How each vocabulary term is matched: (stem, partner, feature_idx, role).
 

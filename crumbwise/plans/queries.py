@@ -81,26 +81,20 @@ def unstemmed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stem pair term with its occurrences and rows over all crumbs rows.
 
-    Pairs are formed from each text's distinct stems with their counts, so a text with m
-    stem positions but d distinct stems costs d(d+1)/2 rows, not m(m-1)/2.
+    The result is, by definition, every pair of stems found together in a text.  Pairs are
+    formed between each text's *distinct* stems with their counts (``c_a * c_b`` occurrences,
+    ``c(c-1)/2`` for a repeated stem), so a text costs d(d+1)/2 rows for d distinct stems,
+    however long it is; stems come from the lexicon, which bounds d.  The self-join is on
+    the text, by which both sides are already partitioned.
     """
     inp = Inputs(spark, tables_dir)
     weights = _text_weights(inp.crumbs)
-    counts = feat.stem_counts(weights.select(TEXT), inp.lexicon).where(F.col("c") > 0)
-    per_text = counts.groupBy(TEXT).agg(
-        F.array_sort(F.collect_list(F.struct("stem", "c"))).alias("s"))
-    firsts = per_text.select(TEXT, "s", F.posexplode("s").alias("i", "x"))
-    pairs = firsts.select(
-        TEXT, "x", F.explode(F.slice("s", F.col("i") + 1, F.size("s") - F.col("i"))).alias("y"),
-        (F.col("i") + 1).alias("pos"))
-    same = F.col("x.stem") == F.col("y.stem")
-    count = F.when(same, F.col("x.c") * (F.col("x.c") - 1) / 2).otherwise(F.col("x.c") * F.col("y.c"))
-    pair_rows = (pairs.select(TEXT, F.concat("x.stem", F.lit("_"), "y.stem").alias("pair"),
-                              count.cast("bigint").alias("n"))
-                 .where(F.col("n") > 0))
-    return (pair_rows.join(weights, TEXT)
-            .groupBy("pair").agg(F.sum(F.col("n") * F.col("w")).alias("occurrences"),
-                                 F.sum("w").alias("rows")))
+    counts = (feat.stem_counts(weights.select(TEXT), inp.lexicon).where(F.col("c") > 0)
+              .join(weights.select(TEXT, "w"), TEXT))
+    pairs = feat.stem_pairs(counts, carry=("w",))
+    per_pair = pairs.groupBy("a", "b").agg(F.sum(F.col("n") * F.col("w")).alias("occurrences"),
+                                           F.sum("w").alias("rows"))
+    return per_pair.select(F.concat("a", F.lit("_"), "b").alias("pair"), "occurrences", "rows")
 
 
 def vocabulary_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,3 +109,22 @@ def test_probabilities_sum_to_one(spark):
     d = data_dir("sf0.001")
     sums = q.predict_proba(spark, d).select(F.aggregate("probabilities", F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums.collect())
+
+
+def test_cooccurrence_pairs_match_listed_pairs(spark, small):
+    from collections import Counter
+
+    from brute import pair_terms, stems
+
+    d, _, blex, _, _ = small
+    texts = duckdb.connect().execute(
+        f"select breadCrumbs from '{d}/crumbs.parquet' where breadCrumbs is not null").fetchall()
+    occ, rows, cache = Counter(), Counter(), {}
+    for (text,) in texts:
+        if text not in cache:
+            cache[text] = Counter(pair_terms(stems(text, blex)))
+        for pair, n in cache[text].items():
+            occ[pair] += n
+            rows[pair] += 1
+    got = {r.pair: (r.occurrences, r.rows) for r in q.cooccurrence_pairs(spark, d).collect()}
+    assert got == {p: (occ[p], rows[p]) for p in occ}

@@ -23,22 +23,6 @@ def first_max_index(values: Sequence[Column]) -> Column:
     return pick.cast("int")
 
 
-def ovr_normalize(scores: Column) -> Column:
-    """Per-class sigmoids divided by their sum (one-vs-rest, not softmax).
-
-    When every sigmoid underflows to 0 the sum is 0 and each probability is null.
-    """
-    sig = F.transform(scores, lambda z: F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
-    total = F.aggregate(sig, F.lit(0.0), lambda acc, s: acc + s)
-    return F.transform(sig, lambda s: F.try_divide(s, total))
-
-
-def argmax_index(probabilities: Column) -> Column:
-    """0-based index of the largest entry, the lowest index on ties; null if all null."""
-    top = F.array_max(probabilities)
-    return F.when(top.isNotNull(), (F.array_position(probabilities, top) - 1).cast("int"))
-
-
 def lookup(values: Sequence, index: Column, data_type: str) -> Column:
     """The entry of a short driver-side list at a 0-based index column, null outside."""
     array = F.array(*[F.lit(v) for v in values]).cast(f"array<{data_type}>")

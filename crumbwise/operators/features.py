@@ -131,7 +131,8 @@ def term_count_rows(texts: DataFrame, model: LinearModel, lexicon: Lexicon | Non
     parts = broadcast_if_bounded(term_parts(model), _term_part_rows(model))
     matched = counts.join(parts, "stem", "left")
     partners = counts.where(F.col("c") > 0).select(
-        F.col(TEXT).alias("_ptext"), F.col("stem").alias("_pstem"), F.col("c").alias("_pc"))
+        F.col(TEXT).alias("_ptext"), F.col("stem").alias("_pstem"), F.col("c").alias("_pc")
+    )
     paired = matched.join(partners, (F.col(TEXT) == F.col("_ptext"))
                           & (F.col("partner") == F.col("_pstem")), "left")
     c = F.col("c")

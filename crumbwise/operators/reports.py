@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from crumbwise.functions.scoring import weighted
 from crumbwise.sources.model import LinearModel
 
-R1_COLUMNS = ("storeId", "breadCrumb", "categoryId", "category", "noItems", "probability", "sparsity")
-R3_COLUMNS = ("storeId", "storeName", "categoryId", "category", "probability", "sparsity")
-
 
 def filter_nonempty(df: DataFrame, text: str = "breadCrumbs") -> DataFrame:
     """Rows whose text is present and not empty; white space is not trimmed."""
@@ -28,6 +25,7 @@ def filter_nonempty(df: DataFrame, text: str = "breadCrumbs") -> DataFrame:
 
 
 def is_kept():
+    """A scored row counts in the reports: it has items and its coverage is positive."""
     return (F.col("noItems") > 0) & (F.col("coverage") > 0)
 
 

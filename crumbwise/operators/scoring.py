@@ -7,7 +7,8 @@ For a text with feature counts c_f the model computes, per class k,
 
 One aggregation per text collects ``sum c_f * w_kf`` for all K classes at once (the weights
 of a feature are a dense K-array, joined by broadcast when the model is small enough), so
-no text is ever expanded into K rows.  A text without terms scores its intercepts alone.
+no text is ever expanded into K rows; as K is fixed by the model, the per-class steps are
+plain column expressions.  A text without terms scores its intercepts alone.
 """
 
 from __future__ import annotations
@@ -23,10 +24,6 @@ from crumbwise.sources.model import LinearModel
 
 OOV_MODES = ("drop", "prior")
 
-SCORE_COLUMNS = ("n_terms", "coverage", "scores", "probabilities", "class_idx",
-                 "categoryId", "category", "probability")
-
-
 def feature_weights(model: LinearModel) -> DataFrame:
     """(feature_idx, w): the K class weights of every feature that has one, as an array."""
     k = model.n_classes

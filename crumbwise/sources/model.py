@@ -249,3 +249,72 @@ def load_model(model_docs: DataFrame, model_id: int | None = None) -> LinearMode
         n_underscores=int(underscores or 0),
     )
 
+
+
+# DuckDB statements of the model tables over a table named model_docs, used to test the
+# Spark versions.  ``usable`` applies the structural rules (sizes agree, indices in range);
+# the current model is the newest usable one and the previous model the one before it.
+_USABLE_MODELS_SQL = """
+usable AS (
+  SELECT model_id, publishedAt, body,
+         row_number() OVER (ORDER BY publishedAt DESC, model_id DESC) AS age
+  FROM model_docs d
+  WHERE json_valid(body)
+    AND len(json_keys(body, '$.classes')) = json_array_length(body, '$.intercept')
+    AND len(json_keys(body, '$.classes')) = len(json_keys(body, '$.coefficients'))
+    AND NOT EXISTS (
+      SELECT 1 FROM json_each(d.body, '$.coefficients') b, json_each(b.value, '$.class_coefficients') w
+      WHERE TRY_CAST(w.key AS BIGINT) IS NULL OR CAST(w.key AS BIGINT) < 0
+         OR CAST(w.key AS BIGINT) >= len(json_keys(d.body, '$.vocabulary')))
+    AND NOT EXISTS (
+      SELECT 1 FROM json_each(d.body, '$.vocabulary') v
+      WHERE TRY_CAST(v.value AS BIGINT) IS NULL OR CAST(v.value AS BIGINT) < 0
+         OR CAST(v.value AS BIGINT) >= len(json_keys(d.body, '$.vocabulary')))),
+current_doc AS (SELECT * FROM usable WHERE age = 1),
+previous_doc AS (SELECT * FROM usable WHERE age = 2)
+"""
+
+MODEL_VOCABULARY_SQL = f"""
+WITH {_USABLE_MODELS_SQL}
+SELECT e.key AS term, CAST(e.value AS INTEGER) AS feature_idx
+FROM current_doc, json_each(current_doc.body, '$.vocabulary') e
+"""
+
+MODEL_CLASSES_SQL = f"""
+WITH {_USABLE_MODELS_SQL}
+SELECT CAST(c.key AS INTEGER) AS class_idx, CAST(c.value AS BIGINT) AS categoryId,
+       json_extract_string(current_doc.body, '$.class_names."' || CAST(c.value AS VARCHAR) || '"') AS category,
+       CAST(json_extract(current_doc.body, '$.intercept[' || c.key || ']') AS DOUBLE) AS intercept
+FROM current_doc, json_each(current_doc.body, '$.classes') c
+"""
+
+MODEL_WEIGHTS_SQL = f"""
+WITH {_USABLE_MODELS_SQL},
+blocks AS (
+  SELECT CAST(row_number() OVER (ORDER BY b.id) - 1 AS INTEGER) AS class_idx, b.value AS block
+  FROM current_doc, json_each(current_doc.body, '$.coefficients') b)
+SELECT class_idx, CAST(w.key AS INTEGER) AS feature_idx, CAST(w.value AS DOUBLE) AS weight
+FROM blocks, json_each(blocks.block, '$.class_coefficients') w
+"""
+
+MODEL_CLASS_SIZES_SQL = f"""
+WITH {_USABLE_MODELS_SQL},
+blocks AS (
+  SELECT CAST(row_number() OVER (ORDER BY b.id) - 1 AS INTEGER) AS class_idx, b.value AS block,
+         current_doc.body AS body
+  FROM current_doc, json_each(current_doc.body, '$.coefficients') b)
+SELECT class_idx,
+       CAST(json_extract(body, '$.classes."' || CAST(class_idx AS VARCHAR) || '"') AS BIGINT) AS categoryId,
+       CAST(json_extract(block, '$.size') AS INTEGER) AS declared_size,
+       CAST(len(json_keys(block, '$.class_coefficients')) AS INTEGER) AS weight_count
+FROM blocks
+"""
+
+MODEL_VERSION_DIFF_SQL = f"""
+WITH {_USABLE_MODELS_SQL},
+new_terms AS (SELECT DISTINCT e.key AS term FROM current_doc, json_each(current_doc.body, '$.vocabulary') e),
+old_terms AS (SELECT DISTINCT e.key AS term FROM previous_doc, json_each(previous_doc.body, '$.vocabulary') e)
+SELECT term, 'added' AS status FROM new_terms WHERE term NOT IN (SELECT term FROM old_terms)
+UNION ALL
+SELECT term, 'removed' AS status FROM old_terms WHERE term NOT IN (SELECT term FROM new_terms)
+"""

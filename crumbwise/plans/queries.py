@@ -188,6 +188,11 @@ def lexicon_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_lemmas(Inputs(spark, tables_dir).table("lexicon_lines"))
 
 
+def load_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stem dictionary: every token the lexicon can stem, with all its stems."""
+    return Inputs(spark, tables_dir).lexicon.stems
+
+
 def lexicon_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (form, pos, lemma) triples of the lexicon's exception files."""
     return parse_exceptions(Inputs(spark, tables_dir).table("lexicon_lines"))

@@ -1,10 +1,14 @@
 """The three reports on a nine-row input with a hand-computed model."""
 
+import json
+
 import pytest
-from fixtures import golden
+from fixtures import GOLDEN_ROWS, golden, lexicon_lines
 
 from crumbwise.operators import reports
 from crumbwise.operators.scoring import score_column
+from crumbwise.plans.job import main
+from crumbwise.session import scratch_dir
 from crumbwise.sources.crumbs import split_valid
 
 
@@ -70,3 +74,38 @@ def test_threshold_is_strict_and_groups_below_it_drop(setup):
     exact = [g.probability for g in groups if (g.storeId, g.categoryId) == (1, 20001)][0]
     r3 = reports.store_predictions(scored(setup, "drop"), threshold=exact).collect()
     assert [(r.storeId, r.categoryId) for r in r3] == [(1, 10164), (2, 20001)]
+
+
+def test_splitting_items_and_repartitioning_leave_reports_unchanged(setup, spark):
+    _, model, lexicon, rows = setup
+    split = rows.where("breadCrumbs != 'Home > Kitchen'").unionByName(spark.createDataFrame(
+        [(1, "A", "Home > Kitchen", 4), (1, "A", "Home > Kitchen", 6)],
+        "storeId bigint, storeName string, breadCrumbs string, noItems bigint"))
+
+    def reports_of(df):
+        sc = score_column(split_valid(df).accepted, "breadCrumbs", model, lexicon)
+        r2 = sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r)
+                    for r in reports.store_probabilities(sc, model).collect())
+        r3 = [tuple(round(x, 9) if isinstance(x, float) else x for x in r)
+              for r in reports.store_predictions(sc).collect()]
+        return r2, r3
+
+    base = reports_of(rows)
+    assert reports_of(split) == base
+    assert reports_of(rows.repartition(7)) == base
+    assert reports_of(rows.coalesce(1)) == base
+
+
+def test_job_reads_json_lines_input(setup, spark, tmp_path):
+    docs, _, _, _ = setup
+    src = tmp_path / "crumbs.json"
+    src.write_text("".join(json.dumps({"storeId": s, "storeName": n, "breadCrumbs": t, "noItems": i}) + "\n"
+                           for s, n, t, i in GOLDEN_ROWS))
+    root = scratch_dir(spark, "cli")
+    docs.write.parquet(f"{root}/model_docs")
+    lexicon_lines(spark).write.parquet(f"{root}/lexicon")
+    assert main([str(src), f"{root}/r2", f"{root}/r3", f"{root}/r1", "--model-docs", f"{root}/model_docs",
+                 "--lexicon", f"{root}/lexicon", "--format", "json"]) == 0
+    r3 = spark.read.json(f"{root}/r3").orderBy("storeId", "categoryId").collect()
+    assert [(r.storeId, r.categoryId, round(r.probability, 6)) for r in r3] == [
+        (1, 10164, 0.751465), (1, 20001, 0.681997), (2, 20001, 0.700767)]

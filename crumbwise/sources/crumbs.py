@@ -30,6 +30,12 @@ def reject_reason(store: Column | None = None, text: Column | None = None,
             .when(items.isNull(), F.lit("null_items")))
 
 
+def is_accepted() -> Column:
+    """The rows :func:`reject_reason` accepts, as a conjunction a Parquet scan can push down."""
+    return (F.col("storeId").isNotNull() & F.col("breadCrumbs").isNotNull()
+            & (F.length("breadCrumbs") > 0) & F.col("noItems").isNotNull())
+
+
 @dataclass(frozen=True)
 class BreadcrumbInput:
     """Accepted rows, rejected rows with their reason, and the count observation."""
@@ -73,7 +79,8 @@ def split_valid(raw: DataFrame, keep_columns: bool = False, observe: bool = Fals
         observed = tagged.observe(
             observation, *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS])
     columns = raw.columns if keep_columns else list(INPUT_COLUMNS)
-    accepted = observed.where(F.col("reason").isNull()).select(*columns)
+    accepted = (observed.where(F.col("reason").isNull()) if observe else raw.where(is_accepted()))
+    accepted = accepted.select(*columns)
     rejected = tagged.where(F.col("reason").isNotNull())
     return BreadcrumbInput(accepted, rejected, observation)
 

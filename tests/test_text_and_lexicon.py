@@ -38,7 +38,7 @@ def test_tokens_or_empty_never_null(spark):
     assert [r.tok for r in df.select(tokens_or_empty(F.col("t")).alias("tok")).collect()] == [[], [], [], []]
 
 
-def test_stems_of_reference_cases(spark):
+def test_stems_of_basic_cases(spark):
     lexicon = load_lexicon(lexicon_lines(spark))
     texts = spark.createDataFrame([("home kitchen",), ("show-case",), ("Books Kitchens arts zzz",)], "text string")
     got = {r.text: sorted(r.stems) for r in feat.text_stems(feat.distinct_texts(texts, "text"), lexicon)

@@ -8,6 +8,8 @@ mode ``drop`` unless stated otherwise.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from crumbwise.plans.inputs import Inputs
 from crumbwise.plans.job import run_report_job
 from crumbwise.session import broadcast_if_bounded, scratch_dir
 from crumbwise.sources import model as models
-from crumbwise.sources.crumbs import reject_reason, split_valid, write_quarantine
+from crumbwise.sources.crumbs import reject_reason, rejection_counts, split_valid, write_quarantine
 from crumbwise.sources.lexicon import lexicon_exceptions as parse_exceptions
 from crumbwise.sources.lexicon import lexicon_lemmas as parse_lemmas
 from crumbwise.sources.reports import R1_SCHEMA, R3_SCHEMA, read_json_report, write_json_report
@@ -27,6 +29,8 @@ from crumbwise.streaming.reports import store_sums_table
 
 TEXT = feat.TEXT
 
+log = logging.getLogger(__name__)
+
 
 def _as_breadcrumbs(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed(TEXT, "breadCrumbs")
@@ -201,9 +205,13 @@ def lexicon_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reading and reports
 
 def read_breadcrumbs(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Accepted breadcrumb rows; rejected rows are written with their reason to a quarantine."""
+    """Accepted breadcrumb rows; rejected rows are written with their reason to a quarantine
+    and counted by reason (from the written quarantine, which is small)."""
     parts = split_valid(Inputs(spark, tables_dir).crumbs)
-    write_quarantine(parts.rejected, quarantine_path or scratch_dir(spark, "quarantine"))
+    quarantine = quarantine_path or scratch_dir(spark, "quarantine")
+    write_quarantine(parts.rejected, quarantine)
+    counts = {r.reason: r.rows for r in rejection_counts(spark.read.parquet(quarantine)).collect()}
+    log.info("breadcrumb rows rejected by reason: %s", counts)
     return parts.accepted
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crumbwise.functions.scoring import weighted
-from crumbwise.sources.model import LinearModel
+from crumbwise.sources.model import USABLE_MODELS_SQL, LinearModel
 
 
 def filter_nonempty(df: DataFrame, text: str = "breadCrumbs") -> DataFrame:
@@ -108,3 +108,116 @@ def store_predictions(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     groups = store_prediction_groups(scored)
     return (groups.where(F.col("probability") > F.lit(threshold))
             .orderBy("storeId", "categoryId"))
+
+
+# DuckDB statement of the whole scoring rule over tables named crumbs, model_docs and
+# lexicon_lines, used to test the Spark reports.  It is written independently of the Spark
+# plan: each data token is stemmed directly by the suffix rules, pair terms are listed with a
+# self-join of each text's stems, and every text is scored against every class.
+SCORED_TEXTS_SQL = f"""
+WITH {USABLE_MODELS_SQL},
+lex AS (SELECT file_name, line, rtrim(line, E' \\t\\r\\n') AS t FROM lexicon_lines),
+lemmas AS (
+  SELECT DISTINCT f[1] AS lemma, CASE WHEN f[2] = 's' THEN 'a' ELSE f[2] END AS pos
+  FROM (SELECT string_split_regex(t, ' +') AS f, line, t FROM lex
+        WHERE file_name IN ('index.noun', 'index.verb', 'index.adj', 'index.adv'))
+  WHERE NOT starts_with(line, '  ') AND length(t) > 0 AND f[2] IS NOT NULL),
+exc AS (
+  SELECT DISTINCT f[1] AS form, pos, unnest(f[2:]) AS lemma
+  FROM (SELECT string_split_regex(t, ' +') AS f,
+               CASE file_name WHEN 'noun.exc' THEN 'n' WHEN 'verb.exc' THEN 'v'
+                              WHEN 'adj.exc' THEN 'a' ELSE 'r' END AS pos
+        FROM lex WHERE file_name IN ('noun.exc', 'verb.exc', 'adj.exc', 'adv.exc') AND length(t) > 0)),
+rules(pos, suffix, repl) AS (VALUES
+  ('n', 's', ''), ('n', 'ses', 's'), ('n', 'xes', 'x'), ('n', 'zes', 'z'), ('n', 'ches', 'ch'),
+  ('n', 'shes', 'sh'), ('n', 'men', 'man'), ('n', 'ies', 'y'),
+  ('v', 's', ''), ('v', 'ies', 'y'), ('v', 'es', 'e'), ('v', 'es', ''), ('v', 'ed', 'e'), ('v', 'ed', ''),
+  ('v', 'ing', 'e'), ('v', 'ing', ''),
+  ('a', 'er', ''), ('a', 'est', ''), ('a', 'er', 'e'), ('a', 'est', 'e')),
+texts AS (SELECT DISTINCT breadCrumbs AS text FROM crumbs WHERE breadCrumbs IS NOT NULL),
+toks AS (
+  SELECT text, unnest(list_filter(string_split_regex(lower(text), '[^\\p{{L}}\\p{{Nd}}\\p{{Mn}}_]+'),
+                                  lambda x: regexp_full_match(x, '[a-z0-9]{{2,}}'))) AS token
+  FROM texts),
+words AS (SELECT DISTINCT token FROM toks),
+token_stems AS (
+  SELECT DISTINCT token, stem FROM (
+    SELECT w.token, l.lemma AS stem FROM words w JOIN lemmas l ON l.lemma = w.token
+    UNION ALL
+    SELECT w.token, e.lemma FROM words w JOIN exc e ON e.form = w.token
+    UNION ALL
+    SELECT w.token, l.lemma FROM words w, rules r, lemmas l
+    WHERE l.pos = r.pos AND ends_with(w.token, r.suffix)
+      AND l.lemma = left(w.token, length(w.token) - length(r.suffix)) || r.repl
+      AND NOT EXISTS (SELECT 1 FROM exc e WHERE e.form = w.token AND e.pos = r.pos))),
+stem_counts AS (
+  SELECT t.text, s.stem, count(*) AS c FROM toks t JOIN token_stems s ON s.token = t.token
+  GROUP BY t.text, s.stem),
+vocab AS (SELECT e.key AS term, CAST(e.value AS INTEGER) AS idx FROM current_doc, json_each(current_doc.body, '$.vocabulary') e),
+n_vocab AS (SELECT count(*) AS v FROM vocab),
+term_counts AS (
+  SELECT text, idx, sum(n) AS c FROM (
+    SELECT sc.text, v.idx, sc.c AS n FROM stem_counts sc JOIN vocab v ON v.term = sc.stem
+    UNION ALL
+    SELECT a.text, v.idx,
+           CASE WHEN a.stem = b.stem THEN a.c * (a.c - 1) // 2 ELSE a.c * b.c END AS n
+    FROM stem_counts a JOIN stem_counts b ON a.text = b.text AND a.stem <= b.stem
+    JOIN vocab v ON v.term = a.stem || '_' || b.stem)
+  WHERE n > 0 GROUP BY text, idx),
+classes AS (
+  SELECT CAST(c.key AS INTEGER) AS k, CAST(c.value AS BIGINT) AS categoryId,
+         json_extract_string(current_doc.body, '$.class_names."' || CAST(c.value AS VARCHAR) || '"') AS category,
+         CAST(json_extract(current_doc.body, '$.intercept[' || c.key || ']') AS DOUBLE) AS b
+  FROM current_doc, json_each(current_doc.body, '$.classes') c),
+weights AS (
+  SELECT CAST(row_number() OVER (ORDER BY blk.id) - 1 AS INTEGER) AS k, blk.value AS block
+  FROM current_doc, json_each(current_doc.body, '$.coefficients') blk),
+weight_rows AS (
+  SELECT k, CAST(w.key AS INTEGER) AS idx, CAST(w.value AS DOUBLE) AS w
+  FROM weights, json_each(weights.block, '$.class_coefficients') w),
+norms AS (SELECT text, sqrt(sum(c * c)) AS norm, count(*) AS n_terms FROM term_counts GROUP BY text),
+dots AS (
+  SELECT tc.text, wr.k, sum(wr.w * tc.c) AS dot FROM term_counts tc JOIN weight_rows wr ON wr.idx = tc.idx
+  GROUP BY tc.text, wr.k),
+scores AS (
+  SELECT t.text, cl.k, cl.categoryId, cl.category,
+         cl.b + coalesce(d.dot / n.norm, 0) AS z,
+         coalesce(n.n_terms, 0) / (SELECT v FROM n_vocab) AS coverage
+  FROM texts t CROSS JOIN classes cl
+  LEFT JOIN dots d ON d.text = t.text AND d.k = cl.k
+  LEFT JOIN norms n ON n.text = t.text),
+probs AS (
+  SELECT *, (1 / (1 + exp(-z))) / sum(1 / (1 + exp(-z))) OVER (PARTITION BY text) AS p FROM scores),
+scored_texts AS (
+  SELECT text, k AS class_idx, categoryId, category, p AS probability, coverage
+  FROM (SELECT *, row_number() OVER (PARTITION BY text ORDER BY p DESC, k) AS rn FROM probs) WHERE rn = 1)
+"""
+
+BREADCRUMB_PREDICTIONS_SQL = SCORED_TEXTS_SQL + """
+SELECT c.storeId, c.breadCrumbs AS breadCrumb, s.categoryId, s.category, c.noItems,
+       c.noItems * s.probability AS probability, c.noItems * s.coverage AS sparsity
+FROM crumbs c JOIN scored_texts s ON s.text = c.breadCrumbs
+WHERE c.storeId IS NOT NULL AND length(c.breadCrumbs) > 0 AND c.noItems IS NOT NULL
+  AND c.noItems * s.coverage > 0
+"""
+
+STORE_PREDICTIONS_SQL = SCORED_TEXTS_SQL + """
+SELECT c.storeId, c.storeName, s.categoryId, s.category,
+       sum(c.noItems * s.probability) / sum(c.noItems) AS probability,
+       sum(c.noItems * s.coverage) / sum(c.noItems) AS sparsity
+FROM crumbs c JOIN scored_texts s ON s.text = c.breadCrumbs
+WHERE c.storeId IS NOT NULL AND length(c.breadCrumbs) > 0 AND c.noItems IS NOT NULL
+  AND c.noItems * s.coverage > 0
+GROUP BY c.storeId, c.storeName, s.categoryId, s.category
+HAVING sum(c.noItems * s.probability) / sum(c.noItems) > 0.5
+ORDER BY c.storeId, s.categoryId
+"""
+
+PREDICT_CATEGORY_SQL = SCORED_TEXTS_SQL + """
+SELECT text AS breadCrumbs, CAST(class_idx AS INTEGER) AS class_idx, categoryId, category, probability
+FROM scored_texts
+"""
+
+VOCABULARY_COVERAGE_SQL = SCORED_TEXTS_SQL + """
+SELECT text AS breadCrumbs, coverage FROM scored_texts
+"""

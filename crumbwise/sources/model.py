@@ -254,7 +254,7 @@ def load_model(model_docs: DataFrame, model_id: int | None = None) -> LinearMode
 # DuckDB statements of the model tables over a table named model_docs, used to test the
 # Spark versions.  ``usable`` applies the structural rules (sizes agree, indices in range);
 # the current model is the newest usable one and the previous model the one before it.
-_USABLE_MODELS_SQL = """
+USABLE_MODELS_SQL = """
 usable AS (
   SELECT model_id, publishedAt, body,
          row_number() OVER (ORDER BY publishedAt DESC, model_id DESC) AS age
@@ -275,13 +275,13 @@ previous_doc AS (SELECT * FROM usable WHERE age = 2)
 """
 
 MODEL_VOCABULARY_SQL = f"""
-WITH {_USABLE_MODELS_SQL}
+WITH {USABLE_MODELS_SQL}
 SELECT e.key AS term, CAST(e.value AS INTEGER) AS feature_idx
 FROM current_doc, json_each(current_doc.body, '$.vocabulary') e
 """
 
 MODEL_CLASSES_SQL = f"""
-WITH {_USABLE_MODELS_SQL}
+WITH {USABLE_MODELS_SQL}
 SELECT CAST(c.key AS INTEGER) AS class_idx, CAST(c.value AS BIGINT) AS categoryId,
        json_extract_string(current_doc.body, '$.class_names."' || CAST(c.value AS VARCHAR) || '"') AS category,
        CAST(json_extract(current_doc.body, '$.intercept[' || c.key || ']') AS DOUBLE) AS intercept
@@ -289,7 +289,7 @@ FROM current_doc, json_each(current_doc.body, '$.classes') c
 """
 
 MODEL_WEIGHTS_SQL = f"""
-WITH {_USABLE_MODELS_SQL},
+WITH {USABLE_MODELS_SQL},
 blocks AS (
   SELECT CAST(row_number() OVER (ORDER BY b.id) - 1 AS INTEGER) AS class_idx, b.value AS block
   FROM current_doc, json_each(current_doc.body, '$.coefficients') b)
@@ -298,7 +298,7 @@ FROM blocks, json_each(blocks.block, '$.class_coefficients') w
 """
 
 MODEL_CLASS_SIZES_SQL = f"""
-WITH {_USABLE_MODELS_SQL},
+WITH {USABLE_MODELS_SQL},
 blocks AS (
   SELECT CAST(row_number() OVER (ORDER BY b.id) - 1 AS INTEGER) AS class_idx, b.value AS block,
          current_doc.body AS body
@@ -311,7 +311,7 @@ FROM blocks
 """
 
 MODEL_VERSION_DIFF_SQL = f"""
-WITH {_USABLE_MODELS_SQL},
+WITH {USABLE_MODELS_SQL},
 new_terms AS (SELECT DISTINCT e.key AS term FROM current_doc, json_each(current_doc.body, '$.vocabulary') e),
 old_terms AS (SELECT DISTINCT e.key AS term FROM previous_doc, json_each(previous_doc.body, '$.vocabulary') e)
 SELECT term, 'added' AS status FROM new_terms WHERE term NOT IN (SELECT term FROM old_terms)

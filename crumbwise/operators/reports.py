@@ -221,3 +221,60 @@ FROM scored_texts
 VOCABULARY_COVERAGE_SQL = SCORED_TEXTS_SQL + """
 SELECT text AS breadCrumbs, coverage FROM scored_texts
 """
+
+DECISION_SCORES_SQL = SCORED_TEXTS_SQL + """
+SELECT text AS breadCrumbs, CAST(k AS INTEGER) AS class_idx, categoryId, z AS score FROM probs
+"""
+
+OVR_PROBABILITIES_SQL = SCORED_TEXTS_SQL + """
+SELECT text AS breadCrumbs, CAST(k AS INTEGER) AS class_idx, categoryId, p AS probability FROM probs
+"""
+
+TERM_COUNTS_SQL = SCORED_TEXTS_SQL + """
+SELECT text AS breadCrumbs, CAST(idx AS INTEGER) AS feature_idx, CAST(c AS BIGINT) AS count FROM term_counts
+"""
+
+VOCABULARY_TERMS_SQL = SCORED_TEXTS_SQL + """
+SELECT tc.text AS breadCrumbs, v.term, CAST(tc.c AS BIGINT) AS n
+FROM term_counts tc JOIN vocab v ON v.idx = tc.idx
+"""
+
+VECTORIZE_SQL = SCORED_TEXTS_SQL + """
+SELECT tc.text AS breadCrumbs, CAST(tc.idx AS INTEGER) AS feature_idx, tc.c / n.norm AS value
+FROM term_counts tc JOIN norms n ON n.text = tc.text
+"""
+
+# Kept rows with their prediction, the base of the statements derived from R1.
+KEPT_ROWS_SQL = SCORED_TEXTS_SQL + """,
+kept AS (
+  SELECT c.storeId, c.storeName, c.breadCrumbs, c.noItems, c.crawledAt, s.categoryId, s.category,
+         s.probability, s.coverage
+  FROM crumbs c JOIN scored_texts s ON s.text = c.breadCrumbs
+  WHERE c.storeId IS NOT NULL AND length(c.breadCrumbs) > 0 AND c.noItems IS NOT NULL
+    AND c.noItems * s.coverage > 0)
+"""
+
+UNWEIGHTED_PROBABILITY_SQL = KEPT_ROWS_SQL + """
+SELECT storeId, breadCrumbs AS breadCrumb, categoryId, noItems, probability FROM kept
+"""
+
+LOW_CONFIDENCE_PREDICTIONS_SQL = KEPT_ROWS_SQL + """
+SELECT storeId, breadCrumbs AS breadCrumb, noItems, categoryId, probability FROM kept
+WHERE probability < 0.4
+"""
+
+CATEGORY_ITEM_TOTALS_SQL = KEPT_ROWS_SQL + """
+SELECT categoryId, category, count(*) AS rows, sum(noItems) AS items, count(DISTINCT storeId) AS stores
+FROM kept GROUP BY categoryId, category
+"""
+
+DAILY_CATEGORY_ITEMS_SQL = KEPT_ROWS_SQL + """
+SELECT CAST(crawledAt AS DATE) AS day, categoryId, count(*) AS rows, sum(noItems) AS items
+FROM kept WHERE crawledAt IS NOT NULL GROUP BY 1, 2
+"""
+
+STORE_CATEGORY_ITEM_SHARE_SQL = KEPT_ROWS_SQL + """
+SELECT storeId, categoryId, category, sum(noItems) AS items,
+       sum(noItems) / sum(sum(noItems)) OVER (PARTITION BY storeId) AS share
+FROM kept GROUP BY storeId, categoryId, category
+"""

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from crumbwise.llm.words import texts
 
@@ -236,6 +236,22 @@ def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
     return documents.mapInArrow(run, schema)
 
 
+def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
+    """Replace ``token_ids`` and ``token_ends``, as ``encode`` makes them, by the text they stand for, in ``decoded``."""
+    lines = _ranks(tokens.sparkSession, ranks_path)
+    kept = tokens.drop("token_ids", "token_ends", "decoded")
+    tokens = tokens.select(*(tokens[c] for c in kept.columns), "token_ids", "token_ends")
+
+    def run(batches):
+        tokenizer = _tokenizer(lines.value)
+        for batch in batches:
+            ids, ends = batch.columns[-2:]
+            texts_ = [tokenizer.decode(x.values.to_numpy(), y.values.to_numpy()).decode() for x, y in zip(ids, ends, strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts_, pa.string())], [*batch.schema.names[:-2], "decoded"])
+
+    return tokens.mapInArrow(run, StructType([*kept.schema.fields, StructField("decoded", StringType())]))
+
+
 def round_trips(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Encode every text and decode its ids: doc_id, n_tokens, and SHA-256 of the ids (decimal, joined by commas) and of the decoded bytes."""
     lines = _ranks(documents.sparkSession, ranks_path)

@@ -101,7 +101,7 @@ def fit(column: pa.Array, n_chars: np.ndarray, labels: np.ndarray) -> Factorisat
     rng = np.random.default_rng(5)
     weights = np.zeros((FEATURES, 1 + RANK), np.float32)
     model = FactorisationMachine(float(np.log(rate / (1 - rate))), weights)
-    if labels.min(initial=1) == labels.max(initial=0):
+    if len(np.unique(labels)) < 2:
         return model
     weights[:, 1:] = rng.normal(0, 0.05, (FEATURES, RANK))
     parts = list(features(column, n_chars))

@@ -48,12 +48,12 @@ def _repeated(windows: Column, n: Column) -> Column:
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """doc_id with the counts that the rules use, from whole texts; a null text counts as empty."""
+    """Each document as a struct ``row``, with the counts that the rules use, from whole texts; a null text counts as empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    d = documents.select("doc_id", text.alias("text")).withColumn("words", _words(F.col("text")))
+    d = documents.select(F.struct("*").alias("row"), text.alias("text")).withColumn("words", _words(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
     d = d.select(
-        "doc_id", "words", lines.alias("lines"),
+        "row", "words", lines.alias("lines"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
@@ -68,20 +68,14 @@ def measure(documents: DataFrame) -> DataFrame:
     d = d.withColumn("at", _repeated(F.col("windows"), F.col("n_words")))
     repeated = F.aggregate(F.transform("at", lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("at", i + 1) - p, F.lit(3)))),
                            F.lit(0).cast("long"), lambda a, b: a + b)
-    return d.select("doc_id", "n_words", "word_chars", "n_symbols",
+    return d.select("row", "n_words", "word_chars", "n_symbols",
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                     F.coalesce(repeated, F.lit(0)).cast("long").alias("n_repeat_words"),
                     "n_shouts", "n_stop_words", F.size("lines").cast("long").alias("n_lines"))
 
 
-def apply_rules(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
-    """Judge every document (doc_id, text) by its length, repetition, symbols, stop words and lines.
-
-    Returns one row a document, with its counts, ``base_failed`` (fewer than 50 words, or over half of
-    them in repeated three-word windows) and ``kept`` (not base_failed, and every measure
-    within its thresholds).  Null, empty and blank texts fail the base rule.  Repeated rows stay, an
-    empty table gives an empty result, and other columns are ignored.
-    """
+def verdicts(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
+    """``measure`` with the verdicts ``base_failed`` and ``kept``; see ``apply_rules``."""
     words = F.greatest("n_words", F.lit(1))
     measures = {
         "chars_per_word": F.col("word_chars") / words,
@@ -93,9 +87,25 @@ def apply_rules(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     within = [measures[m] >= low for m, low, _ in thresholds if low is not None]
     within += [measures[m] <= high for m, _, high in thresholds if high is not None]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measure(documents).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & reduce(Column.__and__, within, F.lit(True))).alias("kept"))
+    return measure(documents).withColumns({
+        "base_failed": failed, "kept": ~failed & reduce(Column.__and__, within, F.lit(True))})
+
+
+def apply_rules(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
+    """Judge every document (doc_id, text) by its length, repetition, symbols, stop words and lines.
+
+    Returns one row a document, with its counts, ``base_failed`` (fewer than 50 words, or over half of
+    them in repeated three-word windows) and ``kept`` (not base_failed, and every measure
+    within its thresholds).  Null, empty and blank texts fail the base rule.  Repeated rows stay, an
+    empty table gives an empty result, and other columns are ignored.
+    """
+    return verdicts(documents.select("doc_id", "text"), thresholds).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def passing(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
+    """The documents that ``apply_rules`` keeps, with all their columns and without a shuffle."""
+    return verdicts(documents, thresholds).where("kept").select("row.*")
 
 
 def document_quality(spark, tables: str) -> DataFrame:

@@ -22,6 +22,13 @@ SPACES[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Lower-cased letters, every byte beyond ASCII counting as one, and a space for all else.
+LETTERS = np.full(256, 32, np.uint8)
+LETTERS[65:91] = LETTERS[97:123] = np.arange(97, 123)
+LETTERS[128:] = np.arange(128, 256)
+LETTERS_AND_DIGITS = LETTERS.copy()
+LETTERS_AND_DIGITS[48:58] = np.arange(48, 58)
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (the splitmix64 finaliser)."""
@@ -100,6 +107,20 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return out
 
 
+def plain_words(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the runs of letters and digits, and where each row's begin; case and punctuation don't count."""
+    t = Texts(t.first, LETTERS_AND_DIGITS[t.data], t.offsets)
+    starts, ends = word_bounds(t)
+    return slice_hashes(t.data, starts, ends), starts, ends, rows_of(t, starts)
+
+
+def runs(hashes: np.ndarray, words: int) -> np.ndarray:
+    """A hash of each run of so many consecutive words."""
+    n = max(len(hashes) - words + 1, 0)
+    weights = mix(np.arange(words, dtype=np.uint64)) | np.uint64(1)
+    return mix(sum(hashes[k:k + n] * weights[k] for k in range(words)))
+
+
 def rows_of(t: Texts, starts: np.ndarray) -> np.ndarray:
     """For each row, the index of its first word in ``starts``; one more entry for the end."""
     return np.searchsorted(starts, t.offsets)

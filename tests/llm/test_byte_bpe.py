@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from crumbwise.llm.byte_bpe import Tokenizer, encode, round_trips
+from crumbwise.llm.byte_bpe import Tokenizer, decode, encode, round_trips
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -40,5 +40,6 @@ def test_tables(spark, reference):
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
     got = encode(docs, PATH).collect()
     assert sorted(r.token_ids for r in got) == sorted([reference.encode_ordinary("It's a test")] * 2 + [[], []])
+    assert sorted(r.decoded for r in decode(encode(docs, PATH), PATH).collect()) == ["", "", "It's a test", "It's a test"]
     assert round_trips(docs, PATH).count() == 4
     assert encode(docs.limit(0), PATH).collect() == []

@@ -68,9 +68,12 @@ def measure(documents: DataFrame) -> DataFrame:
     d = d.withColumn("at", _repeated(F.col("windows"), F.col("n_words")))
     repeated = F.aggregate(F.transform("at", lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("at", i + 1) - p, F.lit(3)))),
                            F.lit(0).cast("long"), lambda a, b: a + b)
+    # A filter on these counts must not be pushed below: Spark would copy all of the above into it, many times over.
+    # It stops at a projection with a value that depends on the partition, even if that is multiplied by nothing.
+    repeated = F.coalesce(repeated, F.lit(0).cast("long")) + F.lit(0) * F.spark_partition_id()
     return d.select("row", "n_words", "word_chars", "n_symbols",
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                    F.coalesce(repeated, F.lit(0)).cast("long").alias("n_repeat_words"),
+                    repeated.alias("n_repeat_words"),
                     "n_shouts", "n_stop_words", F.size("lines").cast("long").alias("n_lines"))
 
 

@@ -7,17 +7,17 @@ from made_up import words
 
 import corpus_pipeline
 
-SYLLABLES = {"en": "the of ba ke lo", "de": "der und sch wrt"}
+SYLLABLES = {"en": "the of ba ke lo mi nu", "de": "der und sch wrt pfu zug ock"}
 
 
 def test_each_stage_removes_its_fault(spark, tmp_path):
     rng = random.Random(9)
 
     def text(lang="en", n=120):
-        return " ".join(w if rng.random() < 0.7 else SYLLABLES[lang].split()[0] for w in words(rng, SYLLABLES[lang], n).split())
+        return " ".join(w if rng.random() < 0.8 else SYLLABLES[lang].split()[0] for w in words(rng, SYLLABLES[lang], n).split())
 
     rows = [(i, text(lang), lang) for i in range(60) for lang in [rng.choice(list(SYLLABLES))]]
-    item = words(rng, "mi nu ra se", 20) + ". " + words(rng, "mi nu ra se", 4) + "."
+    item = words(rng, "ti vo ra se", 20) + ". " + words(rng, "ti vo ra se", 4) + "."
     faulty = [(100, "too short", "en"), (101, None, None), (102, "7 8 " * 5 + " ".join(map(str, range(100))), "en"),
               (103, rows[0][1], "en"), (104, rows[1][1] + " more", "en"), (105, text() + " " + item + " " + text(), "en")]
     docs = spark.createDataFrame([(*r, "s", 1) for r in [*rows, *faulty, rows[2], (None, text(), None)]],

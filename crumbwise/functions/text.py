@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A word is a maximal run of letters, decimal digits, combining marks and underscores;
 # every other character separates words.  A word is a token only when it consists of two
 # or more ASCII letters or digits.  The look-arounds make a match cover a whole word.
-WORD_CHAR = r"[\p{L}\p{Nd}\p{Mn}_]"
+WORD_CHAR = r"[\p{L}\p{Nd}\p{M}_]"
 TOKEN_REGEX = rf"(?<!{WORD_CHAR})[a-z0-9]{{2,}}(?!{WORD_CHAR})"
 # A whole string that could be a token.
 TOKEN_SHAPE = r"^[a-z0-9]{2,}$"
@@ -24,6 +24,6 @@ def tokens_or_empty(text: Column) -> Column:
     return F.coalesce(tokens(text), F.array().cast("array<string>"))
 
 
-def pair_term(a: Column, b: Column) -> Column:
-    """The term of an unordered stem pair: smaller stem, underscore, larger stem."""
-    return F.concat(F.least(a, b), F.lit("_"), F.greatest(a, b))
+def text_key(text: Column) -> Column:
+    """Sixteen bytes that stand for a text in joins and groupings, however long it is."""
+    return F.unhex(F.md5(text.cast("binary")))

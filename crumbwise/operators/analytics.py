@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crumbwise.functions.scoring import lookup
+from crumbwise.functions.text import text_key
+from crumbwise.functions.time import utc_day
 from crumbwise.operators.reports import filter_covered, store_prediction_groups
 from crumbwise.sources.model import LinearModel
 
@@ -83,7 +85,7 @@ def low_confidence_predictions(r1: DataFrame, threshold: float = 0.4) -> DataFra
 def daily_category_items(scored: DataFrame) -> DataFrame:
     """Kept rows and items per UTC crawl day and predicted category."""
     kept = filter_covered(scored).where(F.col("crawledAt").isNotNull())
-    return kept.groupBy(F.to_date("crawledAt").alias("day"), "categoryId").agg(
+    return kept.groupBy(utc_day("crawledAt").alias("day"), "categoryId").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("noItems").alias("items"))
 
 
@@ -94,7 +96,7 @@ def store_mix_drift(scored: DataFrame, model: LinearModel, early: str, late: str
     side by side, so no join between the months is needed.
     """
     kept = filter_covered(scored).where(F.col("crawledAt").isNotNull())
-    month = F.date_format("crawledAt", "yyyy-MM")
+    month = F.date_format(utc_day("crawledAt"), "yyyy-MM")
     kept = kept.withColumn("_m", month).where(F.col("_m").isin(early, late))
     n = F.col("noItems").cast("double")
     k = model.n_classes
@@ -111,11 +113,14 @@ def store_mix_drift(scored: DataFrame, model: LinearModel, early: str, late: str
     return per.select("storeId", "items_early", "items_late", shift.alias("shift"))
 
 
-def approx_distinct_texts_per_store(crumbs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null texts per store."""
-    return (crumbs.where(F.col("storeId").isNotNull())
-            .groupBy("storeId")
-            .agg(F.approx_count_distinct("breadCrumbs", rsd).cast("double").alias("distinct_texts")))
+def approx_distinct_texts_per_store(crumbs: DataFrame) -> DataFrame:
+    """Distinct non-null texts per store, counted exactly.
+
+    A sketch is off by a whole text in small stores; two aggregations over short text keys are
+    exact for every store and shuffle each distinct pair once.
+    """
+    pairs = crumbs.where("storeId IS NOT NULL").select("storeId", text_key(F.col("breadCrumbs")).alias("key")).distinct()
+    return pairs.groupBy("storeId").agg(F.count("key").cast("double").alias("distinct_texts"))
 
 
 def approx_item_quantiles_by_category(r1: DataFrame, accuracy: int = 10_000) -> DataFrame:

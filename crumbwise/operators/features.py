@@ -12,8 +12,9 @@ right partner.  A text's stem counts join the parts by broadcast; a pair part th
 the text's count of its partner on (text, stem).  Work is proportional to the text's
 distinct stems times the parts per stem, never to its pairs.
 
-All per-text steps group by keys that start with the text, so after the one shuffle that
-makes texts distinct (:func:`distinct_texts`) they run without another exchange.
+In counting terms, a 16-byte key stands for the text from the first exploded row on, so the rows of
+a long text cost no more than those of a short one.  One exchange brings a text's tokens together by
+that key, and all later per-text steps run without another.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crumbwise.functions.text import tokens
+from crumbwise.functions.text import text_key, tokens
 from crumbwise.session import broadcast_if_bounded
 from crumbwise.sources.lexicon import Lexicon
 from crumbwise.sources.model import LinearModel
@@ -42,20 +43,34 @@ def distinct_texts(df: DataFrame, text: str | Column = "breadCrumbs", null_as_em
     return df.select(col.alias(TEXT)).where(F.col(TEXT).isNotNull()).distinct()
 
 
-def text_tokens(texts: DataFrame) -> DataFrame:
+def text_tokens(texts: DataFrame, keyed: bool = False) -> DataFrame:
     """(text, token) with one row per token occurrence; a text without tokens keeps one
-    row with a null token."""
-    return texts.select(TEXT, F.explode_outer(tokens(F.col(TEXT))).alias("token"))
+    row with a null token.
 
+    With ``keyed``, the short key of the text stands in its column, and rows are partitioned by it.
+    """
+    found = tokens(F.col(TEXT)).alias("tokens")
+    if keyed:
+        lists = texts.select(text_key(F.col(TEXT)).alias(TEXT), found).repartition(TEXT)
+    else:
+        lists = texts.select(TEXT, found)
+    return lists.select(TEXT, F.explode_outer("tokens").alias("token"))
+
+
+def with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Put the texts back in place of their keys."""
+    named = texts.select(text_key(F.col(TEXT)).alias("_key"), TEXT)
+    return rows.withColumnRenamed(TEXT, "_key").join(named, "_key").select(TEXT, *(c for c in rows.columns if c != TEXT))
 
-def text_stems(texts: DataFrame, lexicon: Lexicon | None) -> DataFrame:
+
+def text_stems(texts: DataFrame, lexicon: Lexicon | None, keyed: bool = False) -> DataFrame:
     """(text, stem) with one row per stem occurrence; a text without stems keeps one row
     with a null stem.
 
     With a lexicon every token is replaced by all its stems (a broadcast lookup in the
     lexicon's form table); without one each token is its own stem.
     """
-    toks = text_tokens(texts)
+    toks = text_tokens(texts, keyed)
     if lexicon is None:
         return toks.select(TEXT, F.col("token").alias("stem"))
     forms = broadcast_if_bounded(lexicon.stems, lexicon.n_forms)
@@ -63,9 +78,9 @@ def text_stems(texts: DataFrame, lexicon: Lexicon | None) -> DataFrame:
     return looked_up.select(TEXT, F.explode_outer("stems").alias("stem"))
 
 
-def stem_counts(texts: DataFrame, lexicon: Lexicon | None) -> DataFrame:
+def stem_counts(texts: DataFrame, lexicon: Lexicon | None, keyed: bool = False) -> DataFrame:
     """(text, stem, c): occurrences of each stem in each text (c = 0 for the null stem)."""
-    return (text_stems(texts, lexicon).groupBy(TEXT, "stem")
+    return (text_stems(texts, lexicon, keyed).groupBy(TEXT, "stem")
             .agg(F.count("stem").alias("c")))
 
 
@@ -122,12 +137,15 @@ def _term_part_rows(model: LinearModel) -> int:
 def term_count_rows(texts: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
     """(text, feature_idx, count) for every text; count may be 0.
 
+    The column ``text`` holds the text's short key, so that rows cost the same for texts of
+    any length; ``with_texts`` puts the texts back.
+
     Every text keeps at least one row (with null feature_idx when it matches nothing), so
     scoring needs no join back to the texts.  A pair part finds its partner's count with a
     join on (text, stem); both sides are already partitioned by text, so with
     ``spark.sql.requireAllClusterKeysForCoPartition=false`` the join needs no shuffle.
     """
-    counts = stem_counts(texts, lexicon)
+    counts = stem_counts(texts, lexicon, keyed=True)
     parts = broadcast_if_bounded(term_parts(model), _term_part_rows(model))
     matched = counts.join(parts, "stem", "left")
     partners = counts.where(F.col("c") > 0).select(
@@ -149,20 +167,19 @@ def vocabulary_terms(texts: DataFrame, model: LinearModel, lexicon: Lexicon | No
     """(text, term, n): vocabulary terms found in each text with their occurrences."""
     rows = term_count_rows(texts, model, lexicon).where(F.col("count") > 0)
     vocab = broadcast_if_bounded(model.vocabulary, model.n_terms)
-    return rows.join(vocab, "feature_idx").select(TEXT, "term", F.col("count").alias("n"))
+    return with_texts(rows.join(vocab, "feature_idx").select(TEXT, "term", F.col("count").alias("n")), texts)
 
 
 def term_counts(texts: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
     """(text, feature_idx, count): vocabulary feature counts per text."""
     rows = term_count_rows(texts, model, lexicon)
-    return rows.where(F.col("count") > 0).select(TEXT, "feature_idx", "count")
+    return with_texts(rows.where(F.col("count") > 0).select(TEXT, "feature_idx", "count"), texts)
 
 
 def vectorize(texts: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
     """(text, feature_idx, value): counts scaled to unit Euclidean length per text."""
-    counts = term_counts(texts, model, lexicon)
+    counts = term_count_rows(texts, model, lexicon).where(F.col("count") > 0)
     norms = counts.groupBy(TEXT).agg(
         F.sqrt(F.sum(F.col("count").cast("double") * F.col("count"))).alias("norm"))
-    return (counts.join(norms, TEXT)
-            .select(TEXT, "feature_idx", (F.col("count") / F.col("norm")).alias("value")))
-
+    return with_texts(counts.join(norms, TEXT).select(
+        TEXT, "feature_idx", (F.col("count") / F.col("norm")).alias("value")), texts)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crumbwise.functions.scoring import first_max_index, lookup, sigmoid
-from crumbwise.operators.features import TEXT, distinct_texts, term_count_rows
+from crumbwise.functions.text import text_key
+from crumbwise.operators.features import TEXT, distinct_texts, term_count_rows, with_texts
 from crumbwise.session import broadcast_if_bounded
 from crumbwise.sources.lexicon import Lexicon
 from crumbwise.sources.model import LinearModel
@@ -43,6 +44,11 @@ def score_texts(texts: DataFrame, model: LinearModel, lexicon: Lexicon | None,
     scores (z, by class index), probabilities, and the winning class_idx, categoryId,
     category and probability (lowest class index on ties, null when the probabilities are).
     """
+    return with_texts(_score_keys(texts, model, lexicon, oov), texts)
+
+
+def _score_keys(texts: DataFrame, model: LinearModel, lexicon: Lexicon | None, oov: str) -> DataFrame:
+    """``score_texts`` with the texts' short keys in the column ``text``."""
     if oov not in OOV_MODES:
         raise ValueError(f"oov must be one of {OOV_MODES}")
     k, v = model.n_classes, model.n_terms
@@ -83,18 +89,19 @@ def score_column(df: DataFrame, text_col: str, model: LinearModel, lexicon: Lexi
                  oov: str = "drop", null_as_empty: bool = False) -> DataFrame:
     """Attach the score columns of ``text_col`` to every row of ``df``.
 
-    Each distinct text is scored once; rows then join their text's scores (a shuffle join
-    on the text, where AQE splits the partition of any very frequent text).  Rows with a
-    null text get no scores unless ``null_as_empty``.
+    Each distinct text is scored once; rows then join the scores on the text's short key.  The join
+    compares its hex form: that makes Spark shuffle both sides for this join alone, and only then does it
+    split the partition of a text that carries a large share of the rows.  Rows with a null text get
+    no scores unless ``null_as_empty``.
     """
     texts = distinct_texts(df, text_col, null_as_empty=null_as_empty)
-    scored = score_texts(texts, model, lexicon, oov).withColumnRenamed(TEXT, "_score_text")
+    scored = _score_keys(texts, model, lexicon, oov)
+    scored = scored.withColumn("_score_key", F.hex(TEXT)).drop(TEXT)
     key = F.col(text_col)
     if null_as_empty:
         key = F.coalesce(key, F.lit(""))
     how = "left" if null_as_empty else "inner"
-    joined = df.join(scored, key == F.col("_score_text"), how)
-    return joined.drop("_score_text")
+    return df.join(scored, F.hex(text_key(key)) == F.col("_score_key"), how).drop("_score_key")
 
 
 def class_rows(scored: DataFrame, model: LinearModel, value: str, alias: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crumbwise.functions.text import tokens, tokens_or_empty
 from crumbwise.operators import analytics, evaluation, quality, reports, training
 from crumbwise.operators import features as feat
+from crumbwise.functions.time import utc_day
 from crumbwise.operators.scoring import class_rows, score_column, score_texts
 from crumbwise.plans.inputs import Inputs
 from crumbwise.plans.job import run_report_job
@@ -560,7 +561,7 @@ def merge_store_sums(spark: SparkSession, tables_dir: str, root: str | None = No
     inp = Inputs(spark, tables_dir)
     model = inp.model()
     table = store_sums_table(spark, root or scratch_dir(spark, "store-sums"))
-    rows = inp.accepted(keep_columns=True).withColumn("batch_id", F.to_date("ingestedAt").cast("string"))
+    rows = inp.accepted(keep_columns=True).withColumn("batch_id", utc_day("ingestedAt").cast("string"))
     scored = inp.scored(rows)
     kept = reports.filter_covered(scored)
     n = F.col("noItems").cast("double")

@@ -12,8 +12,8 @@ from collections import Counter, defaultdict
 
 import regex
 
-WORD = r"[\p{L}\p{Nd}\p{Mn}_]"
-PIECE_SPLIT = regex.compile(r"[^\p{L}\p{Nd}\p{Mn}_]+")
+WORD = r"[\p{L}\p{Nd}\p{M}_]"
+PIECE_SPLIT = regex.compile(r"[^\p{L}\p{Nd}\p{M}_]+")
 TOKEN = regex.compile(r"[a-z0-9]{2,}")
 
 RULES = {

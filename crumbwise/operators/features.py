@@ -7,10 +7,10 @@ within a text, the pair term of two different stems a and b occurs ``c_a * c_b``
 the self pair ``a_a`` occurs ``c_a * (c_a - 1) / 2`` times.
 
 The vocabulary is compiled into *term parts* (:func:`term_parts`): each term matches as a
-whole stem, and each pair term also splits at every underscore into a left stem and its
-right partner.  A text's stem counts join the parts by broadcast; a pair part then joins
-the text's count of its partner on (text, stem).  Work is proportional to the text's
-distinct stems times the parts per stem, never to its pairs.
+whole stem, and each pair term also splits at every underscore into a left and a right stem.
+A text's stem counts join the parts by broadcast, and one aggregation per (text, feature, split)
+brings the two counts of a pair together.  Work is proportional to the text's distinct stems
+times the parts per stem, never to its pairs.
 
 In counting terms, a 16-byte key stands for the text from the first exploded row on, so the rows of
 a long text cost no more than those of a short one.  One exchange brings a text's tokens together by
@@ -101,37 +101,34 @@ def stem_pairs(counts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def term_parts(model: LinearModel) -> DataFrame:
-    """How each vocabulary term is matched: (stem, partner, feature_idx, role).
+    """How each vocabulary term is matched: (stem, feature_idx, split, role).
 
-    ``role`` is ``whole`` when the term equals one stem, or, for each underscore that
-    splits the term into left <= right, ``self`` (left == right) or ``pair`` (the stem is
-    the left part and ``partner`` the right one).  Its size is bounded by the vocabulary.
+    ``role`` is ``whole`` when the term equals one stem (split 0), or, for each underscore that
+    splits the term into left <= right, ``self`` where both are one stem, else ``left`` and ``right``.
     """
     voc = model.vocabulary
-    whole = voc.select(F.col("term").alias("stem"), F.lit(None).cast("string").alias("partner"),
-                       "feature_idx", F.lit("whole").alias("role"))
+    whole = voc.select(F.col("term").alias("stem"), "feature_idx", F.lit(0).alias("split"), F.lit("whole").alias("role"))
     parts = F.split("term", "_")
     splits = (voc.where(F.size(parts) >= 2)
               .select("feature_idx", parts.alias("parts"))
               .select("feature_idx", "parts",
                       F.explode(F.sequence(F.lit(1), F.size("parts") - 1)).alias("split"))
-              .select("feature_idx",
+              .select("feature_idx", "split",
                       F.array_join(F.slice("parts", 1, F.col("split")), "_").alias("left"),
                       F.array_join(F.slice("parts", F.col("split") + 1, F.size("parts")), "_")
                       .alias("right"))
               .where((F.length("left") > 0) & (F.length("right") > 0)
                      & (F.col("left") <= F.col("right"))))
-    pairs = splits.select(
-        F.col("left").alias("stem"),
-        F.when(F.col("left") != F.col("right"), F.col("right")).alias("partner"),
-        "feature_idx",
-        F.when(F.col("left") == F.col("right"), F.lit("self")).otherwise(F.lit("pair")).alias("role"))
-    return whole.unionByName(pairs)
+    same = F.col("left") == F.col("right")
+    left = splits.select(F.col("left").alias("stem"), "feature_idx", "split",
+                         F.when(same, F.lit("self")).otherwise(F.lit("left")).alias("role"))
+    right = splits.where(~same).select(F.col("right").alias("stem"), "feature_idx", "split", F.lit("right").alias("role"))
+    return whole.unionByName(left).unionByName(right)
 
 
 def _term_part_rows(model: LinearModel) -> int:
-    # Each term gives one whole part plus at most one part per underscore.
-    return model.n_terms + model.n_underscores
+    # Each term gives one whole part plus at most two parts per underscore.
+    return model.n_terms + 2 * model.n_underscores
 
 
 def term_count_rows(texts: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
@@ -141,25 +138,19 @@ def term_count_rows(texts: DataFrame, model: LinearModel, lexicon: Lexicon | Non
     any length; ``with_texts`` puts the texts back.
 
     Every text keeps at least one row (with null feature_idx when it matches nothing), so
-    scoring needs no join back to the texts.  A pair part finds its partner's count with a
-    join on (text, stem); both sides are already partitioned by text, so with
-    ``spark.sql.requireAllClusterKeysForCoPartition=false`` the join needs no shuffle.
+    scoring needs no join back to the texts.
     """
     counts = stem_counts(texts, lexicon, keyed=True)
     parts = broadcast_if_bounded(term_parts(model), _term_part_rows(model))
-    matched = counts.join(parts, "stem", "left")
-    partners = counts.where(F.col("c") > 0).select(
-        F.col(TEXT).alias("_ptext"), F.col("stem").alias("_pstem"), F.col("c").alias("_pc")
-    )
-    paired = matched.join(partners, (F.col(TEXT) == F.col("_ptext"))
-                          & (F.col("partner") == F.col("_pstem")), "left")
-    c = F.col("c")
-    n = (F.when(F.col("role") == "whole", c)
-         .when(F.col("role") == "self", (c * (c - 1) / 2).cast("bigint"))
-         .when(F.col("role") == "pair", c * F.coalesce("_pc", F.lit(0)))
-         .otherwise(F.lit(0)))
-    rows = paired.select(TEXT, F.when(n > 0, F.col("feature_idx")).alias("feature_idx"),
-                         n.alias("n"))
+    c, role = F.col("c"), F.col("role")
+    alone = F.when(role == "whole", c).when(role == "self", (c * (c - 1) / 2).cast("bigint"))
+    # A stem fills a part of a split once per text, so each maximum is over one value.
+    found = counts.join(parts, "stem", "left").groupBy(TEXT, "feature_idx", "split").agg(
+        F.max(alone).alias("alone"),
+        F.max(F.when(role == "left", c)).alias("left"),
+        F.max(F.when(role == "right", c)).alias("right"))
+    n = F.coalesce("alone", F.col("left") * F.col("right"), F.lit(0))
+    rows = found.select(TEXT, F.when(n > 0, F.col("feature_idx")).alias("feature_idx"), n.alias("n"))
     return rows.groupBy(TEXT, "feature_idx").agg(F.sum("n").alias("count"))
 
 

@@ -60,20 +60,23 @@ def unweighted_probability(r1: DataFrame) -> DataFrame:
                      F.try_divide("probability", "noItems").alias("probability"))
 
 
-def store_weighted_sums(scored: DataFrame, model: LinearModel) -> DataFrame:
-    """Per store over kept rows: smallest non-null name, items, item-weighted class sums
-    (by class index) and item-weighted coverage sum."""
+def store_weighted_sums(scored: DataFrame, model: LinearModel, *keys: str) -> DataFrame:
+    """Per store (and ``keys``) over kept rows: smallest non-null name, items, item-weighted class
+    sums (by class index) and item-weighted coverage sum.
+
+    Rows are first summed per name, since Spark sorts its input to find the least string; that way it
+    sorts one row per store and name.
+    """
     n = F.col("noItems").cast("double")
     k = model.n_classes
-    sums = [F.sum(n * F.get("probabilities", c)).alias(f"_s{c}") for c in range(k)]
-    agg = filter_covered(scored).groupBy("storeId").agg(
-        F.min("storeName").alias("storeName"),
+    sums = [f"_s{c}" for c in range(k)]
+    per_name = filter_covered(scored).groupBy(*keys, "storeId", "storeName").agg(
         F.sum("noItems").alias("noItems"),
-        *sums,
+        *[F.sum(n * F.get("probabilities", c)).alias(name) for c, name in enumerate(sums)],
         F.sum(n * F.col("coverage")).alias("coverage_sum"))
-    return agg.select("storeId", "storeName", "noItems",
-                      F.array(*[F.col(f"_s{c}") for c in range(k)]).alias("weighted_sums"),
-                      "coverage_sum")
+    agg = per_name.groupBy(*keys, "storeId").agg(
+        F.min("storeName").alias("storeName"), *[F.sum(c).alias(c) for c in ("noItems", *sums, "coverage_sum")])
+    return agg.select(*keys, "storeId", "storeName", "noItems", F.array(*sums).alias("weighted_sums"), "coverage_sum")
 
 
 def probability_columns(model: LinearModel) -> list[str]:

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbwise.functions.text import tokens, tokens_or_empty
+from crumbwise.functions.text import text_key, tokens, tokens_or_empty
 from crumbwise.operators import analytics, evaluation, quality, reports, training
 from crumbwise.operators import features as feat
 from crumbwise.functions.time import utc_day
@@ -64,9 +64,10 @@ def tokenize_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stem(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All lexicon stems of every distinct non-null text, sorted by code point."""
     inp = Inputs(spark, tables_dir)
-    stems = feat.text_stems(feat.distinct_texts(inp.crumbs), inp.lexicon)
-    return _as_breadcrumbs(stems.groupBy(TEXT).agg(
-        F.array_sort(F.collect_list("stem")).alias("stems")))
+    texts = feat.distinct_texts(inp.crumbs)
+    stems = feat.text_stems(texts, inp.lexicon, keyed=True).groupBy(TEXT).agg(
+        F.array_sort(F.collect_list("stem")).alias("stems"))
+    return _as_breadcrumbs(feat.with_texts(stems, texts))
 
 
 def unstemmed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,16 +91,17 @@ def cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     formed between each text's *distinct* stems with their counts (``c_a * c_b`` occurrences,
     ``c(c-1)/2`` for a repeated stem), so a text costs d(d+1)/2 rows for d distinct stems,
     however long it is; stems come from the lexicon, which bounds d.  The self-join is on
-    the text, by which both sides are already partitioned.
+    the text's short key, by which both sides are already partitioned.
+
+    Stems may hold underscores, so two pairs of a text can make one term; it counts the text's rows once.
     """
     inp = Inputs(spark, tables_dir)
     weights = _text_weights(inp.crumbs)
-    counts = (feat.stem_counts(weights.select(TEXT), inp.lexicon).where(F.col("c") > 0)
-              .join(weights.select(TEXT, "w"), TEXT))
+    counts = (feat.stem_counts(weights.select(TEXT), inp.lexicon, keyed=True).where(F.col("c") > 0)
+              .join(weights.select(text_key(F.col(TEXT)).alias(TEXT), "w"), TEXT))
     pairs = feat.stem_pairs(counts, carry=("w",))
-    per_pair = pairs.groupBy("a", "b").agg(F.sum(F.col("n") * F.col("w")).alias("occurrences"),
-                                           F.sum("w").alias("rows"))
-    return per_pair.select(F.concat("a", F.lit("_"), "b").alias("pair"), "occurrences", "rows")
+    per_text = pairs.groupBy(TEXT, F.concat("a", F.lit("_"), "b").alias("pair"), "w").agg(F.sum("n").alias("n"))
+    return per_text.groupBy("pair").agg(F.sum(F.col("n") * F.col("w")).alias("occurrences"), F.sum("w").alias("rows"))
 
 
 def vocabulary_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -563,16 +565,7 @@ def merge_store_sums(spark: SparkSession, tables_dir: str, root: str | None = No
     table = store_sums_table(spark, root or scratch_dir(spark, "store-sums"))
     rows = inp.accepted(keep_columns=True).withColumn("batch_id", utc_day("ingestedAt").cast("string"))
     scored = inp.scored(rows)
-    kept = reports.filter_covered(scored)
-    n = F.col("noItems").cast("double")
-    per_batch = kept.groupBy("batch_id", "storeId").agg(
-        F.min("storeName").alias("storeName"), F.sum("noItems").alias("noItems"),
-        *[F.sum(n * F.get("probabilities", c)).alias(f"_s{c}") for c in range(model.n_classes)],
-        F.sum(n * F.col("coverage")).alias("coverage_sum"))
-    per_batch = per_batch.select(
-        "batch_id", "storeId", "storeName", "noItems",
-        F.array(*[F.col(f"_s{c}") for c in range(model.n_classes)]).alias("weighted_sums"),
-        "coverage_sum").persist()
+    per_batch = reports.store_weighted_sums(scored, model, "batch_id").persist()
     try:
         days = sorted(r.batch_id for r in per_batch.select("batch_id").distinct().collect())
         table.merge(per_batch.where(F.col("batch_id").isin(days[: len(days) // 2])))

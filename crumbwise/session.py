@@ -18,9 +18,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # Joins on (text, stem) between frames already hash-partitioned by text reuse that
-    # partitioning instead of shuffling both sides again.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

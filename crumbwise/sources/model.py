@@ -10,7 +10,7 @@ A model document is one JSON object with five keys:
   the block at position k in document order belongs to class k, its key is ignored.
 
 Documents are parsed with ``from_json`` into string-valued maps so that every value can be
-checked before it is cast; integer literals are accepted wherever numbers are.
+checked before it is cast; integer literals are accepted wherever numbers are, strings are not.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ REQUIRED_KEYS = ("class_names", "classes", "intercept", "vocabulary", "coefficie
 
 _INT = "'^-?[0-9]+$'"
 
+
+def _has_text(key: str, names: str = "") -> str:
+    """SQL: below this key, a value is a JSON string whose name ends in ``names``.  A quote within a name would be escaped."""
+    return f"""coalesce(get_json_object(body, '$.{key}') rlike '{names}":"', false)"""
+
+
 # The first rule a document breaks, or null when it is usable.
 _REASON_SQL = f"""
 CASE
@@ -45,19 +51,20 @@ CASE
     THEN 'class_names'
   WHEN size(m.intercept) != size(m.classes)
     OR NOT coalesce(forall(m.intercept, x -> try_cast(x AS DOUBLE) IS NOT NULL), false)
+    OR contains(get_json_object(body, '$.intercept'), '"')
     THEN 'intercept'
   WHEN size(m.coefficients) != size(m.classes) THEN 'coefficients'
   WHEN NOT coalesce(forall(map_values(m.vocabulary),
                            v -> v rlike {_INT}
                                 AND try_cast(v AS BIGINT) BETWEEN 0 AND size(m.vocabulary) - 1),
-                    true) THEN 'vocabulary'
+                    true) OR {_has_text('vocabulary')} THEN 'vocabulary'
   WHEN NOT coalesce(forall(map_values(m.coefficients),
                            b -> b.class_coefficients IS NOT NULL AND forall(
                                   map_entries(b.class_coefficients),
                                   e -> e.key rlike {_INT}
                                        AND try_cast(e.key AS BIGINT) BETWEEN 0 AND size(m.vocabulary) - 1
                                        AND try_cast(e.value AS DOUBLE) IS NOT NULL)),
-                    false) THEN 'weights'
+                    false) OR {_has_text('coefficients', '[0-9]')} THEN 'weights'
 END
 """
 

@@ -45,6 +45,16 @@ def test_broken_documents(spark):
     assert got[8][:2] == (False, "not_json")
 
 
+def test_strings_are_not_numbers(spark):
+    docs = [copy.deepcopy(GOLDEN_MODEL) for _ in range(4)]
+    docs[0]["intercept"][1] = "-1.5"
+    docs[1]["vocabulary"]["book"] = "2"
+    docs[2]["coefficients"]["1"]["class_coefficients"]["2"] = "4.0"
+    docs[3]["class_names"]["20001"] = 'Books ":" 5'
+    got = reasons(spark, enumerate(docs))
+    assert [got[k][1] for k in range(4)] == ["intercept", "vocabulary", "weights", None]
+
+
 def test_blocks_bind_by_position_and_integers_are_weights(spark):
     doc = copy.deepcopy(GOLDEN_MODEL)
     # Block keys that look like other class indices must not matter.

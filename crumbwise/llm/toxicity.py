@@ -131,8 +131,8 @@ def fit(column: pa.Array, labels: np.ndarray) -> Network | None:
     rows, ids, parts, first, words, n_parts = [np.zeros(1, np.int64)], [], [], [], 0, 0
     for r, i, p, f in _words(column):
         rows.append(r[1:] + words)
-        ids.append(i)
-        parts.append(p)
+        ids.append(i.astype(np.uint16))  # places in tables of ``TABLE`` rows; the sample is held whole
+        parts.append(p.astype(np.uint16))
         first.append(f + n_parts)
         words, n_parts = words + len(i), n_parts + len(p)
     if not words or labels.min() == labels.max():

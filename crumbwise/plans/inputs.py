@@ -14,13 +14,27 @@ from crumbwise.sources.model import LinearModel, current_model_id, load_model, p
 from crumbwise.sources.tables import read_table
 
 
-# Loaded models and lexicons per (application, folder): published model documents and the
-# lexicon are treated as immutable for the life of a session.
+# Loaded models and lexicons per (application, folder).  Published model documents and the lexicon
+# are taken as unchanging until ``release`` is called.
 _LOADED: dict[tuple[str, str], dict] = {}
 
 
+def release(spark: SparkSession, tables_dir: str) -> None:
+    """Forget the models and the lexicon loaded from a folder and free their memory.
+
+    Call it when a session is done with a folder, or after its model documents or lexicon were rewritten:
+    the next query loads them again.
+    """
+    loaded = _LOADED.pop((spark.sparkContext.applicationId, tables_dir), {})
+    for model in loaded.get("models", {}).values():
+        model.vocabulary.unpersist()
+        model.weights.unpersist()
+    if "lexicon" in loaded:
+        loaded["lexicon"].stems.unpersist()
+
+
 class Inputs:
-    """The tables of one folder, with each model and the lexicon loaded once per session.
+    """The tables of one folder, with each model and the lexicon loaded once until released.
 
     ``model_id=None`` means the most recently published usable model.
     """

@@ -1,11 +1,14 @@
 """Streams over a folder that receives files, and fitting a model from labels."""
 
-from fixtures import GOLDEN_ROWS, golden, lexicon_lines, model_docs
+from conftest import data_dir
+from fixtures import GOLDEN_MODEL, GOLDEN_ROWS, golden, lexicon_lines, model_docs
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from crumbwise.operators import evaluation, reports
 from crumbwise.operators.scoring import score_column
-from crumbwise.operators.training import model_document, train_ovr_model
+from crumbwise.operators.training import model_document, sparse_vector, train_ovr_model
+from crumbwise.plans.inputs import Inputs, release
 from crumbwise.session import scratch_dir
 from crumbwise.sources.crumbs import split_valid
 from crumbwise.sources.lexicon import load_lexicon
@@ -83,3 +86,27 @@ def test_trained_model_is_a_usable_document_with_held_out_accuracy(spark):
     intercepts = trained.rows.where(F.col("term").isNull()).count()
     assert intercepts == 3
     assert model_docs(spark, [(1, trained.body)]).count() == 1
+
+
+def test_a_model_trained_on_the_given_labels_is_as_good_as_the_published_one(spark):
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    model, rows = inputs.model(), inputs.evaluation_rows()
+    rows = rows.where(F.col("categoryId").isin(list(model.category_ids)))
+    trained = train_ovr_model(rows, model, inputs.lexicon)
+    fitted = load_model(model_document(spark, trained, 78, "trained"), 78)
+    new, old = (evaluation.accuracy(rows, m, inputs.lexicon).collect()[0].accuracy for m in (fitted, model))
+    assert new >= old - 0.02
+
+
+def test_sparse_vectors_keep_their_exact_values(spark):
+    rows = spark.createDataFrame([([0, 3], [1 / 3, 2e-17]), ([], [])], "i array<int>, x array<double>")
+    found = [r.v for r in rows.select(sparse_vector(5, F.col("i"), F.col("x")).alias("v")).collect()]
+    assert found == [SparseVector(5, [0, 3], [1 / 3, 2e-17]), SparseVector(5, [], [])]
+
+
+def test_released_inputs_are_read_again(spark, tmp_path):
+    folder = str(tmp_path)
+    for version in (1, 2):
+        model_docs(spark, [(version, GOLDEN_MODEL)]).write.mode("overwrite").parquet(f"{folder}/model_docs.parquet")
+        assert Inputs(spark, folder).model().model_id == version
+        release(spark, folder)

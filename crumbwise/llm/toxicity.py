@@ -23,6 +23,7 @@ INPUT, HIDDEN = 8, 8
 WINDOW = 24
 SAMPLE = 6000  # labelled documents to fit on, at most
 ROUNDS, EPOCHS = 3, 4
+KNOWN = np.float32(0.3)  # share of the words that keep their own vector in a training step
 CHUNK = 1 << 20
 
 
@@ -170,7 +171,7 @@ def fit(column: pa.Array, labels: np.ndarray) -> Network | None:
                 begins = np.cumsum(n) - n
                 own = parts[np.repeat(first[used] - begins, n) + np.arange(n.sum())]
                 x = net.inputs(ids[used], own, begins)
-                known = 2 * rng.integers(0, 2, (len(used), 1)).astype(np.float32)  # half of the words must do with their parts
+                known = (rng.random((len(used), 1)) < KNOWN) / KNOWN  # the other words must do with their parts
                 x[:, :INPUT] *= known
                 spots = np.full(at.shape, len(used))
                 spots[real] = place

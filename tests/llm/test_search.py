@@ -46,3 +46,23 @@ def test_notices_with_edits_and_spans(spark):
     assert len(found) == len(planted) + 1
     assert all(0.8 <= r.coverage <= 1 for r in found)
     assert licence_notices(documents(spark, [])).count() == 0
+
+
+def test_similar_licences_are_told_apart(spark):
+    work = "This work is licensed under"
+    notices = [
+        (f"{work} the GNU General Public License, version 2.", ["GPL-2.0"]),
+        (f"{work} the GNU General Public License, version 3.", ["GPL-3.0"]),
+        (f"{work} the GNU General Public License.", ["GPL"]),
+        (f"{work} the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+        (f"{work} the GNU Affero General Public License v3.", ["AGPL-3.0"]),
+        (f"{work} a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        (f"{work} a Creative Commons Attribution-NonCommercial 4.0 International License.", ["CC-BY-NC-4.0"]),
+        (f"{work} a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        (f"{work} the MIT License and the GNU General Public License, version 3.", ["MIT", "GPL-3.0"]),
+        ("Released under the Sample License.", []),
+    ]
+    found = licence_notices(documents(spark, [(i, f"ba ke lo. {text} Mi nu ra.") for i, (text, _) in enumerate(notices)])).collect()
+    for i, (text, names) in enumerate(notices):
+        assert sorted(r.licence for r in found if r.doc_id == i) == sorted(names), text

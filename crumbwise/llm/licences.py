@@ -1,7 +1,8 @@
 """Find licence notices in texts: winnowed fingerprints pick candidates, banded alignment measures them.
 
 Each run of ``RUN`` words has a hash; of every ``PICK`` neighbouring ones the least is a fingerprint, so any stretch of
-RUN + PICK - 1 words that a text shares with a template shares a fingerprint.  An inverted index gives the templates and
+RUN + PICK - 1 words that a text shares with a template shares a fingerprint; templates shorter than that are looked up by all
+their runs.  An inverted index gives the templates and
 the offset between text and template, and words near that offset are aligned, which allows for edits.
 """
 
@@ -50,6 +51,15 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the [GNU] General Public License, [version 3]."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0]."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "Released under the [BSD] License."),
+    ("ISC", "Released under the [ISC] License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice"),
+    ("CC0-1.0", "Licensed under [CC0] 1.0."),
+    ("CC0-1.0", "This work is marked with [CC0] 1.0 Universal."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the [Eclipse] Public License [2.0]"),
+    ("All rights reserved", "All rights reserved."),
     *(notice for licence in GNU_LICENCES for notice in _gnu_notices(*licence)),
     *((f"CC-{code}", text) for code, kind in CREATIVE_COMMONS for text in (
         f"Licensed under [CC] {code}.", f"This work is licensed under a [Creative] Commons {kind} License.")),
@@ -132,6 +142,8 @@ class Templates:
             for at, print_ in enumerate(runs(np.array(words, np.uint64), RUN).tolist()):  # all runs, as a text's choice depends on its neighbours
                 self.index[print_].append((k, at))
         self.prints = np.array(sorted(self.index), np.uint64)
+        short = [runs(np.array(words, np.uint64), RUN) for words in self.words if len(words) < RUN + PICK - 1]
+        self.short = np.unique(np.concatenate(short)) if short else self.prints[:0]
 
     def _terms(self, words: list[int]) -> set[str]:
         return {self.terms[w] for w in words if w in self.terms}
@@ -186,7 +198,7 @@ def licence_notices(documents: DataFrame, templates=TEMPLATES) -> DataFrame:
             for t in texts(batch.column(1)):
                 hashes, starts, ends, rows = plain_words(t)
                 prints = runs(hashes, RUN)
-                picked = winnow(prints)
+                picked = np.union1d(winnow(prints), np.flatnonzero(np.isin(prints, known.short)))
                 place = np.minimum(np.searchsorted(known.prints, prints[picked]), len(known.prints) - 1)
                 picked = picked[known.prints[place] == prints[picked]]
                 owner = np.searchsorted(rows, picked, "right") - 1

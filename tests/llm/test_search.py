@@ -66,3 +66,11 @@ def test_similar_licences_are_told_apart(spark):
     found = licence_notices(documents(spark, [(i, f"ba ke lo. {text} Mi nu ra.") for i, (text, _) in enumerate(notices)])).collect()
     for i, (text, names) in enumerate(notices):
         assert sorted(r.licence for r in found if r.doc_id == i) == sorted(names), text
+
+
+def test_reserved_rights_are_found_between_any_words(spark):
+    rng = random.Random(3)
+    rows = [(i, f"{words(rng, SYLLABLES, 9)}. All rights reserved. {words(rng, SYLLABLES, 9)}") for i in range(60)]
+    rows += [(100, "Some rights reserved."), (101, "All rights reserved.")]
+    found = licence_notices(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, "All rights reserved") for i in [*range(60), 101]]

@@ -90,17 +90,19 @@ def host_reputation(hosts: DataFrame, deviations: float = 1.645) -> DataFrame:
     return h.select("host", "bad_rate", (F.col("bad_rate") - deviations * error).alias("bad_rate_low"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float = 0.5, key: str = "page_id") -> DataFrame:
     """Allow or block every page (page_id, url), given labelled outcomes (page_id, bad boolean).
 
+    ``key`` names another column that both tables have, if outcomes belong to what pages show instead of to pages.
+
     The longest fitting rule decides; without one, a page is blocked if the lower bound of its host's bad
     rate is over ``limit``.  A page without a host is judged by the reputation of all such pages.
-    Outcomes that are null or lack a page are left out; a page labelled twice counts twice.  Repeated
+    Outcomes that are null or lack a key are left out; a page labelled twice counts twice.  Repeated
     pages stay, empty tables work, and other columns are ignored.
     """
-    pages = with_host_and_path(pages.select("page_id", "url"))
-    outcomes = outcomes.where("page_id IS NOT NULL AND bad IS NOT NULL").select("page_id", F.col("bad").cast("long").alias("bad"))
-    labelled = pages.select("page_id", "host").join(outcomes, "page_id").groupBy("host").agg(
+    pages = with_host_and_path(pages.select(*dict.fromkeys(["page_id", "url", key])))
+    outcomes = outcomes.where(F.col(key).isNotNull() & F.col("bad").isNotNull()).select(key, F.col("bad").cast("long").alias("bad"))
+    labelled = pages.select(key, "host").join(outcomes, key).groupBy("host").agg(
         F.count("*").alias("n"), F.sum("bad").alias("bad"))
     hosts = pages.select("host").distinct().join(labelled, "host", "left").fillna(0, ["n", "bad"])
     judged = pages.join(host_reputation(hosts), "host", "left").withColumn("found", longest_rule(rules))
@@ -108,8 +110,15 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float
     return judged.select("page_id", "host", "path", "found.rule", F.coalesce("found.verdict", method).alias("verdict"), "bad_rate")
 
 
+def shown_document() -> Column:
+    """The id of the document that a page shows: the number that ends the path of its ``url``, as in /en/12, /en/12/ or /en/12.html."""
+    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    return F.regexp_extract(url, r"://[^/?#]*(?:/[^/?#]*)*?/([0-9]+)(?:\.[a-z]+)?/?(?:[?#]|$)", 1).try_cast("long")
+
+
 def page_verdicts(spark, tables: str) -> DataFrame:
-    """Verdicts for all pages; a page is bad where its document is labelled as low quality or toxic."""
+    """Verdicts for all pages; a page is bad where the document that it shows is labelled as low quality or toxic."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    outcomes = labels.select(F.col("doc_id").alias("page_id"), reduce(Column.__or__, [F.col("quality") == 0, F.col("toxic") == 1]).alias("bad"))
-    return judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), outcomes)
+    outcomes = labels.select("doc_id", reduce(Column.__or__, [F.col("quality") == 0, F.col("toxic") == 1]).alias("bad"))
+    pages = spark.read.parquet(f"{tables}/pages.parquet")
+    return judge_urls(pages.withColumn("doc_id", shown_document()), outcomes, key="doc_id")

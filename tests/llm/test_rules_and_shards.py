@@ -8,7 +8,7 @@ from made_up import ODD_TEXTS, documents, words
 
 from crumbwise.llm.quality_rules import apply_rules
 from crumbwise.llm.shards import deal, schedule
-from crumbwise.llm.url_reputation import judge_urls
+from crumbwise.llm.url_reputation import judge_urls, page_verdicts
 
 SYLLABLES = "the of ba ke lo mi nu"
 
@@ -55,6 +55,17 @@ def test_rules_come_before_reputation(spark):
     assert {r.verdict for r in judge_urls(pages.where("page_id >= 100"), outcomes.limit(0)).collect()} == {"allow"}
 
 
+def test_reputation_comes_from_the_documents_shown(spark, tmp_path):
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    rows = [(i, f"http://{host}.example.net/en/{500 + i}{ends[i % 5]}") for i in range(80) for host in ["bad" if i < 40 else "fine"]]
+    rows += [(80, "http://fine.example.net/en/about"), (81, f"http://fine.example.net/{'9' * 30}"), (82, None)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(500 + i, int(i >= 40), 0) for i in range(80)] + [(i, int(i < 40), 0) for i in range(80)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = page_verdicts(spark, str(tmp_path)).collect()
+    assert {r.page_id: r.verdict for r in found} == {i: "block" if i < 40 else "allow" for i in range(83)} and len(found) == 83
+
+
 def test_schedule_takes_the_largest_first():
     assert schedule({"a": 5, "b": 4, "c": 3, "d": 3, "e": 3}, 2) == {"a": 0, "b": 1, "c": 1, "d": 0, "e": 1}
 

@@ -17,6 +17,7 @@ from crumbwise.session import scratch_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 LEAST_LANGUAGE_SCORE = 0.3
+LEAST_FAMILIAR = 0.65  # clean documents have 0.93 and more, texts in unlearned languages about 0.45 and less
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def pass_quality_rules(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
 def know_language(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach."""
     found = language_id.predict(docs)
-    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)))
+    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("familiar") < LEAST_FAMILIAR)))
 
 
 def drop_near_duplicates(spark, docs: DataFrame, sf_dir: str) -> DataFrame:

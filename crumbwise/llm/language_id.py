@@ -21,6 +21,7 @@ from crumbwise.llm.words import BLOCK, LETTERS, Texts, rows_of, slice_hashes, te
 TABLE = 1 << 15
 SAMPLE = 1200  # labelled documents to fit on, at most
 EXCERPT = 150  # words of each that are used, from a random place
+SEEN_BITS = 20
 CHAIN = 64
 EPOCHS = 6
 CHUNK = 1 << 22
@@ -33,8 +34,8 @@ def letter_words(t: Texts):
     return t, *word_bounds(t)
 
 
-def edge_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """For each byte of the words, where the trigram and the fourgram around it are in the table; and each word's first byte there."""
+def edge_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bits: int = 15):
+    """For each byte of the words, where the trigram and the fourgram around it are in a table of 2**bits; and each word's first byte there."""
     n = ends - starts
     first = np.cumsum(n) - n
     at = np.repeat(starts - first, n) + np.arange(n.sum())
@@ -47,7 +48,8 @@ def edge_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
     beyond[first + n - 1] = 32
     three = before * np.uint32(0x01000193) ^ here * np.uint32(0x9E3779B1) ^ after * np.uint32(0x85EBCA6B)
     four = three * np.uint32(0xC2B2AE35) ^ (beyond + np.uint32(7)) * np.uint32(0x27D4EB2F)
-    return (three * np.uint32(0x9E3779B1) >> np.uint32(17)).astype(np.intp), (four * np.uint32(0x9E3779B1) >> np.uint32(17)).astype(np.intp), first
+    three, four = ((x * np.uint32(0x9E3779B1) >> np.uint32(32 - bits)).astype(np.intp) for x in (three, four))
+    return three, four, first
 
 
 @dataclass
@@ -159,6 +161,43 @@ def fit(column: pa.Array, labels: list[str]) -> Chain:
     return model
 
 
+@dataclass
+class Familiar:
+    """Fourgrams that two or more labelled texts have, and for each language the share of them in a usual text."""
+
+    seen: np.ndarray
+    usual: np.ndarray
+
+    @classmethod
+    def build(cls, column: pa.Array, labels: list[str]) -> Familiar:
+        """A text's own fourgrams count only if another one has them too, so the usual share is that of unseen texts."""
+        count = np.zeros(1 << SEEN_BITS, np.int32)
+        for t in texts(column):
+            t, starts, ends = letter_words(t)
+            rows = rows_of(t, starts)
+            for a, b in zip(rows[:-1], rows[1:], strict=True):
+                if a < b:
+                    count[np.unique(edge_grams(t.data, starts[a:b], ends[a:b], SEEN_BITS)[1])] += 1
+        found = cls(count > 1, np.ones(0))
+        shares = np.concatenate([found.shares(*letter_words(t)) for t in texts(column)] or [np.zeros(0)])
+        labels = np.array(labels, object)
+        found.usual = np.array([np.median(shares[labels == lang]) for lang in sorted(set(labels))])
+        return found
+
+    def shares(self, t: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The share of each text's fourgrams that are known."""
+        known = np.zeros(len(starts) + 1, np.int64)
+        at = 0
+        while at < len(starts):
+            upto = max(int(np.searchsorted(ends, starts[at] + BLOCK, "right")), at + 1)
+            _, four, first = edge_grams(t.data, starts[at:upto], ends[at:upto], SEEN_BITS)
+            known[at + 1:upto + 1] = np.add.reduceat(self.seen[four], first, dtype=np.int64)
+            at = upto
+        rows = rows_of(t, starts)
+        letters = np.r_[0, np.cumsum(ends - starts)]
+        return np.diff(np.cumsum(known)[rows]) / np.maximum(np.diff(letters[rows]), 1)
+
+
 def label_words(model: Chain, text: str) -> list[tuple[str, str, float]]:
     """Each word of a text with its language and probability."""
     t, starts, ends = letter_words(next(texts(pa.array([text]))))
@@ -171,18 +210,21 @@ def predict(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Predict the language of every document, learning from ``documents`` (doc_id, text, lang).
 
     A quarter of the ids is held out from training; at most ``sample`` of the others with a lang are used.
-    Returns doc_id, held_out, lang_pred and score, the mean probability of that language over the words, for each row.  A text
-    that is null or has no letter gets ``und`` and 0, and so does all if no row has a lang.  Ties go to the first language in order.
+    Returns doc_id, held_out, lang_pred, score, the mean probability of that language over the words, and familiar, for each row.
+    As some language is always the likeliest, ``familiar`` tells whether the text is in a learned one at all: the share of its
+    fourgrams that labelled texts have, 1 being that of a usual text in the language.  A text
+    that is null or has no letter gets ``und``, 0 and 0, and so does all if no row has a lang.  Ties go to the first language in order.
     Repeated rows stay, an empty table gives an empty result, and other columns are ignored.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     labels = documents.select("doc_id", F.col("lang").alias("label")).where(~held_out(4, 2))
     known = labelled_sample(rows, labels, sample)
     model = fit(known["text"].combine_chunks(), known["label"].to_pylist())
+    grams = Familiar.build(known["text"].combine_chunks(), known["label"].to_pylist())
 
     def run(batches):
         for batch in batches:
-            best, score = [], []
+            best, score, familiar = [], [], []
             for t in texts(batch.column(1), CHUNK):
                 t, starts, ends = letter_words(t)
                 at, n = rows_of(t, starts), len(model.languages)
@@ -194,16 +236,19 @@ def predict(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
                     mean = np.diff(sums[at], axis=0) / np.maximum(np.diff(at), 1)[:, None]
                 best += [model.languages[k] if n and p else None for k, p in zip(mean.argmax(1), mean.max(1), strict=True)]
                 score += mean.max(1).clip(0, 1).tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(best, pa.string()), pa.array(score, pa.float64())],
-                                             ["doc_id", "has_letter", "lang_pred", "score"])
+                usual = grams.usual[mean.argmax(1)] if n else np.zeros(len(t))
+                familiar += np.where(usual > 0, grams.shares(t, starts, ends) / np.where(usual > 0, usual, 1), 1).clip(0, 1).tolist()
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(best, pa.string()),
+                                              pa.array(score, pa.float64()), pa.array(familiar, pa.float64())],
+                                             ["doc_id", "has_letter", "lang_pred", "score", "familiar"])
 
     rows = rows.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    found = rows.mapInArrow(run, "doc_id long, has_letter boolean, lang_pred string, score double")
+    found = rows.mapInArrow(run, "doc_id long, has_letter boolean, lang_pred string, score double, familiar double")
     sure = F.col("has_letter") & F.col("lang_pred").isNotNull()
     return found.select("doc_id", held_out(4, 2).alias("held_out"), F.when(sure, F.col("lang_pred")).otherwise("und").alias("lang_pred"),
-                        F.when(sure, F.col("score")).otherwise(0.0).alias("score"))
+                        *(F.when(sure, F.col(c)).otherwise(0.0).alias(c) for c in ("score", "familiar")))
 
 
 def document_languages(spark, tables: str) -> DataFrame:
     """Languages of all documents of a folder of tables."""
-    return predict(spark.read.parquet(f"{tables}/documents.parquet"))
+    return predict(spark.read.parquet(f"{tables}/documents.parquet")).drop("familiar")

@@ -29,6 +29,23 @@ def test_each_stage_removes_its_fault(spark, tmp_path):
     assert sorted(str(r.doc_id) for r in found.collect()) == sorted(str(i) for i in [*range(60), None])
 
 
+def test_unlearned_languages_go_and_clean_documents_stay(spark):
+    unlearned = [  # Italian and Portuguese, made up for the test
+        "La storia della villa è lunga: per molti secoli il fiume portava le barche fino alla piazza del mercato, dove la gente "
+        "comprava pesce, frutta e formaggi. Nel pomeriggio i bambini giocavano vicino alla fontana, mentre i nonni parlavano "
+        "della guerra e del tempo che passa. Oggi la villa è un museo e il giardino resta aperto per tutti i visitatori.",
+        "A cidade fica na margem do rio e tem uma longa história ligada ao mar. Os navios partiam de manhã para terras distantes "
+        "e voltavam com tecidos e notícias de outros povos. Hoje os moradores gostam de passear pelas ruas antigas, beber um café "
+        "na praça e ouvir música à noite. Muitas pessoas trabalham longe, mas não esquecem o cheiro do pão quente de casa."]
+    clean = corpus_pipeline.pass_quality_rules(spark, spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")), "")
+    added = spark.createDataFrame([(-1 - i, t, None, "s", 1) for i, t in enumerate(unlearned)], "doc_id long, text string, lang string, source string, n_chars long")
+    added = corpus_pipeline.pass_quality_rules(spark, added, "")
+    assert added.count() == 2
+    found = corpus_pipeline.know_language(spark, clean.select(added.columns).union(added), "")
+    assert found.where("doc_id < 0").count() == 0
+    assert found.count() == clean.count()
+
+
 def test_odd_tables(spark):
     found = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert found.where("size(token_ids) = 0").count() == 0 < found.count()

@@ -239,8 +239,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 for batch in batches for _, content in zip(*batch.columns, strict=True) for r in warc_records(opened(content.as_buffer())))
         yield from _batches(rows, names, lambda row: 1000)
 
-    found = _contents(spark, folder).mapInArrow(
-        run, "record_id string, record_type string, url string, time string, http map<string,string>, payload_bytes long, payload_digest string, refers_to string")
+    found = durable(_contents(spark, folder).mapInArrow(
+        run, "record_id string, record_type string, url string, time string, http map<string,string>, payload_bytes long, payload_digest string, refers_to string"))
     held = found.where("refers_to IS NULL").select(
         F.col("record_id").alias("held"), F.col("http").alias("original_http"),
         *(F.col(c).alias(f"_{c}") for c in ("payload_bytes", "payload_digest")))

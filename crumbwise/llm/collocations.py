@@ -28,6 +28,7 @@ from crumbwise.session import scratch_dir
 
 BITS = 27
 PARTS = 64
+HELD = 1_000_000  # counts that a task holds at once
 
 # Lower-cased bytes, with a new line for every character that ends a piece.
 FORM = LOWER.copy()
@@ -133,21 +134,32 @@ def reduced(relation: DataFrame, size: int, bitmap: np.ndarray) -> DataFrame:
 
 
 def counted(relation: DataFrame, size: int) -> DataFrame:
-    """(lang, phrase, a): how often each phrase of the relation occurs."""
+    """(lang, phrase, a): how often each phrase of the relation occurs.  Tasks add up what they find before they pass it on."""
     def run(batches):
+        held = []
         for batch in batches:
             names = batch.column(0).dictionary_encode()
             for p in _scanned(batch, size):
                 found = as_strings(*gathered(p.data, p.starts[p.at], p.ends[p.at + size - 1])).dictionary_encode()
                 lang = names.indices.to_numpy()[p.row].astype(np.int64)
                 keys, n = np.unique(found.indices.to_numpy().astype(np.int64) * len(names.dictionary) + lang, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [names.dictionary.take(pa.array(keys % len(names.dictionary))), found.dictionary.take(pa.array(keys // len(names.dictionary))).cast(pa.string()),
-                     pa.array(n)], ["lang", "phrase", "a"])
+                held.append(pa.table({"lang": names.dictionary.take(pa.array(keys % len(names.dictionary))),
+                                      "phrase": found.dictionary.take(pa.array(keys // len(names.dictionary))).cast(pa.string()), "a": n}))
+                if sum(map(len, held)) > HELD:
+                    held = [_added_up(held)]
+                    if len(held[0]) > HELD // 2:
+                        yield from held.pop().to_batches()
+        if held:
+            yield from _added_up(held).to_batches()
 
     return relation.mapInArrow(run, COUNT).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("a", "sum")])
+    return pa.table({"lang": sums["lang"], "phrase": sums["phrase"], "a": sums["a_sum"]})
+
+
 def frequent_phrases(documents: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, phrase, a, size): all phrases of one to ``longest`` words found ``least`` times or more in a language."""
     spark = documents.sparkSession

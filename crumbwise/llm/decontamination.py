@@ -9,6 +9,7 @@ pair counts as a leak when the document holds enough of the question's and of th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crumbwise.llm.words import plain_words, runs, texts
+from crumbwise.llm.graph import durable
+from crumbwise.llm.words import Texts, plain_words, runs, texts
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
-INDEX_ITEMS = 4096  # items in one index; more are searched in several passes
+PASS_ITEMS = 100_000  # items whose index tasks hold at once, some 100 MB; documents are read once for so many
 RETRIEVE = 0.5  # of an item's score against itself
 OVERLAP = 0.6  # of the runs of question and answer
 RUN = 3
@@ -40,22 +42,40 @@ def _run_set(hashes: np.ndarray) -> tuple[int, np.ndarray]:
     return n, np.unique(runs(hashes, n)) if n else hashes
 
 
+def _spans(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each begin up to its end."""
+    n = ends - begins
+    return np.repeat(begins - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+@dataclass
+class Statistics:
+    """What BM25 knows of all items: how many there are, their mean length, and how many have each term."""
+
+    items: int
+    length: float
+    terms: np.ndarray
+    having: np.ndarray
+
+
 @dataclass
 class Index:
-    """Inverted index of items: sorted terms, and for each its items with their impacts."""
+    """Inverted index of items.  A term's postings lie in blocks of items, each with its greatest impact."""
 
     ids: list
     terms: np.ndarray
-    at: np.ndarray
-    items: np.ndarray
-    impacts: np.ndarray
-    block_max: np.ndarray  # term x block
+    at: np.ndarray  # for each term, its first block entry
+    block: np.ndarray
+    most: np.ndarray
+    begin: np.ndarray  # for each block entry, its first posting
+    item: np.ndarray
+    impact: np.ndarray
     questions: list[tuple[int, np.ndarray]]
     answers: list[tuple[int, np.ndarray]]
     width: int  # words of a passage; half of it covers any item
 
     @classmethod
-    def build(cls, ids: list, questions: pa.Array, answers: pa.Array) -> Index | None:
+    def build(cls, ids: list, questions: pa.Array, answers: pa.Array, known: Statistics) -> Index | None:
         q, a = _hashes(questions), _hashes(answers)
         words = [np.concatenate(x) for x in zip(q, a, strict=True)]
         order = sorted((i for i, w in enumerate(words) if len(w)), key=lambda i: len(words[i]))  # alike in length, so block maxima are tight
@@ -66,38 +86,49 @@ class Index:
         terms, place = np.unique(np.concatenate(words), return_inverse=True)
         pairs, tf = np.unique(place * len(ids) + np.repeat(np.arange(len(ids)), size), return_counts=True)
         term, item = pairs // len(ids), pairs % len(ids)
-        df = np.bincount(term)
-        idf = np.log1p((len(ids) - df + 0.5) / (df + 0.5))
-        impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[item] / size.mean()))
+        having = known.having[np.searchsorted(known.terms, terms)]
+        idf = np.log1p((known.items - having + 0.5) / (having + 0.5))
+        impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[item] / known.length))
         impact /= np.bincount(item, impact)[item]
-        block_max = np.zeros((len(terms), -(-len(ids) // BLOCK_ITEMS)), np.float32)
-        np.maximum.at(block_max, (term, item // BLOCK_ITEMS), impact)
-        return cls(ids, terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, impact, block_max,
-                   [_run_set(x) for x in q], [_run_set(x) for x in a], 2 * max(int(size.max()), 16))
+        block = item // BLOCK_ITEMS
+        begin = np.flatnonzero(np.r_[True, (np.diff(term) != 0) | (np.diff(block) != 0)])
+        return cls(ids, terms, np.searchsorted(term[begin], np.arange(len(terms) + 1)), block[begin], np.maximum.reduceat(impact, begin),
+                   np.r_[begin, len(item)], item, impact, [_run_set(x) for x in q], [_run_set(x) for x in a], 2 * max(int(size.max()), 16))
 
-    def search(self, hashes: np.ndarray, rows: np.ndarray):
-        """(row, item, score) for the best passage of each row that retrieves the item."""
+    def search(self, hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
+        """(row, item, score, first and last word) of the best passage of each row that retrieves the item."""
         term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         known = np.flatnonzero(self.terms[term] == hashes)
         term, half = term[known], self.width // 2
         count = np.maximum(-(-np.diff(rows) // half) - 1, 1)
         row = np.repeat(np.arange(len(count)), count)
         begin = rows[:-1][row] + half * (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
-        low, high = np.searchsorted(known, begin), np.searchsorted(known, np.minimum(begin + self.width, rows[1:][row]))
-        bound = np.r_[0, np.cumsum(self.block_max.max(1).astype(float)[term])]
+        end = np.minimum(begin + self.width, rows[1:][row])
+        low, high = np.searchsorted(known, begin), np.searchsorted(known, end)
+        bound = np.r_[0, np.cumsum(np.maximum.reduceat(self.most, self.at[:-1])[term])]
         best = {}
         for p in np.flatnonzero(bound[high] - bound[low] >= RETRIEVE - 1e-6):
             query = np.unique(term[low[p]:high[p]])
-            blocks = self.block_max[query].sum(0) >= RETRIEVE - 1e-4
-            if not blocks.any():
-                continue
-            n = self.at[query + 1] - self.at[query]
-            post = np.repeat(self.at[query] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            post = post[blocks[self.items[post] // BLOCK_ITEMS]]
-            scores = np.bincount(self.items[post], self.impacts[post], minlength=len(self.ids))
+            entries = _spans(self.at[query], self.at[query + 1])
+            _, place = np.unique(self.block[entries], return_inverse=True)
+            entries = entries[(np.bincount(place, self.most[entries]) >= RETRIEVE - 1e-6)[place]]
+            postings = _spans(self.begin[entries], self.begin[entries + 1])
+            items, place = np.unique(self.item[postings], return_inverse=True)
+            scores = np.bincount(place, self.impact[postings], minlength=len(items))
             for i in np.flatnonzero(scores >= RETRIEVE):
-                best[row[p], i] = max(best.get((row[p], i), 0), scores[i])
-        return [(r, i, s) for (r, i), s in best.items()]
+                key = row[p], items[i]
+                if scores[i] > best.get(key, (0,))[0]:
+                    best[key] = scores[i], begin[p], end[p]
+        for (r, i), (score, a, b) in best.items():
+            yield r, i, float(score), max(a - half, rows[r]), min(b + half, rows[r + 1])
+
+    def leaks(self, t: Texts) -> Iterator[tuple]:
+        """(row, item_id, score, question's and answer's overlap) of each item that some passage and its neighbours hold."""
+        hashes, _, _, rows = plain_words(t)
+        for row, item, score, a, b in self.search(hashes, rows) if len(hashes) else ():
+            question, answer = (_share(x[item], hashes[a:b]) for x in (self.questions, self.answers))
+            if min(question, answer) >= OVERLAP:
+                yield t.first + int(row), self.ids[item], score, question, answer
 
 
 def _share(wanted: tuple[int, np.ndarray], words: np.ndarray) -> float:
@@ -106,7 +137,45 @@ def _share(wanted: tuple[int, np.ndarray], words: np.ndarray) -> float:
     return float(np.isin(hashes, runs(words, n)).mean()) if n else 1.0
 
 
-def leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+def _terms(items: DataFrame) -> DataFrame:
+    """(term, n): the distinct terms of each item, and its length in words beside the first of them."""
+    def run(batches):
+        for batch in batches:
+            words = [np.concatenate(x) for x in zip(*(_hashes(batch.column(c)) for c in ("question", "answer")), strict=True)]
+            distinct = [np.unique(w) for w in words]
+            length = [np.r_[len(w), np.zeros(len(d) - 1, np.int64)] for w, d in zip(words, distinct, strict=True) if len(w)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *distinct]).view(np.int64)),
+                                              pa.array(np.concatenate([np.zeros(0, np.int64), *length]))], ["term", "n"])
+
+    return items.mapInArrow(run, "term long, n long")
+
+
+def indexes(items: DataFrame, items_a_pass: int = PASS_ITEMS) -> Iterator[Index]:
+    """Indexes of test items (item_id, question, answer), each over ``items_a_pass`` of them or so.
+
+    Scores don't depend on how items are dealt to indexes: document frequencies, the number of items and their mean length
+    are those of the whole collection.
+    """
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("question", "answer")))
+    having = durable(_terms(items).groupBy("term").agg(F.count("*").alias("having"), F.sum("n").alias("words"), F.count_if(F.col("n") > 0).alias("items")))
+    whole = having.agg(F.sum("items").alias("items"), F.sum("words").alias("words")).first()
+    parts = -(-(whole["items"] or 0) // items_a_pass)
+    for k in range(parts):
+        part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == k)
+        terms = having.join(_terms(part).select("term").distinct(), "term").select("term", "having").toArrow()
+        order = np.argsort(terms["term"].to_numpy().view(np.uint64))
+        known = Statistics(whole["items"], whole["words"] / whole["items"], terms["term"].to_numpy().view(np.uint64)[order], terms["having"].to_numpy()[order])
+        part = part.toArrow()
+        index = Index.build(part["item_id"].to_pylist(), part["question"].combine_chunks(), part["answer"].combine_chunks(), known)
+        if index is not None:
+            yield index
+
+
+NAMES = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
+TYPES = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
+
+
+def leaks(documents: DataFrame, items: DataFrame, items_a_pass: int = PASS_ITEMS) -> DataFrame:
     """Documents (doc_id, text) that contain test items (item_id, question, answer).
 
     Returns a row for each pair: doc_id, item_id, score (BM25 as a share of the item's own), question_overlap and
@@ -115,37 +184,38 @@ def leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     an empty result, and other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("question", "answer")))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-    parts = -(-items.count() // INDEX_ITEMS)
     found = documents.sparkSession.createDataFrame([], schema)
-    for k in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == k).toArrow()
-        index = Index.build(part["item_id"].to_pylist(), part["question"].combine_chunks(), part["answer"].combine_chunks())
-        if index is not None:
-            found = found.union(documents.mapInArrow(_searcher(index), schema))
-    return found
 
+    def searcher(index):
+        def run(batches):
+            for batch in batches:
+                pairs = [(batch.column(0)[row].as_py(), *rest) for t in texts(batch.column(1)) for row, *rest in index.leaks(t)]
+                if pairs:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, x) for c, x in zip(zip(*pairs, strict=True), TYPES, strict=True)], NAMES)
 
-def _searcher(index: Index):
-    def run(batches):
-        for batch in batches:
-            out = []
-            for t in texts(batch.column(1)):
-                hashes, _, _, rows = plain_words(t)
-                for row, item, score in index.search(hashes, rows) if len(hashes) else ():
-                    own = hashes[rows[row]:rows[row + 1]]
-                    question, answer = _share(index.questions[item], own), _share(index.answers[item], own)
-                    if min(question, answer) >= OVERLAP:
-                        out.append((batch.column(0)[t.first + int(row)].as_py(), index.ids[item], float(score), question, answer))
-            if out:
-                yield pa.RecordBatch.from_pylist([dict(zip(NAMES, x, strict=True)) for x in out], pa.schema(
-                    [*((c, pa.int64()) for c in NAMES[:2]), *((c, pa.float64()) for c in NAMES[2:])]))
+        return run
 
-    return run
+    for index in indexes(items, items_a_pass):
+        found = found.union(documents.mapInArrow(searcher(index), schema))
+    return found
 
 
-NAMES = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
+def without_leaks(documents: DataFrame, items: DataFrame, items_a_pass: int = PASS_ITEMS) -> DataFrame:
+    """The rows of ``documents`` in which ``leaks`` finds no test item, with all their columns and without a shuffle."""
+    def keeper(index):
+        def run(batches):
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                clean[[row for t in texts(batch.column(0).field("text")) for row, *_ in index.leaks(t)]] = False
+                yield batch.filter(pa.array(clean))
+
+        return run
+
+    rows = documents.select(F.struct("*").alias("row"))
+    for index in indexes(items, items_a_pass):
+        rows = rows.mapInArrow(keeper(index), rows.schema)
+    return rows.select("row.*")
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:

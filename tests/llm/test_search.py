@@ -1,10 +1,13 @@
 """Benchmark leaks and licence notices, planted in invented texts."""
 
+import math
 import random
+import re
+from collections import Counter
 
 from made_up import ODD_TEXTS, documents, words
 
-from crumbwise.llm.decontamination import leaks
+from crumbwise.llm.decontamination import OVERLAP, RETRIEVE, leaks, without_leaks
 from crumbwise.llm.licences import TEMPLATES, licence_notices
 
 SYLLABLES = "ba ke lo mi nu ra se ti vo zu"
@@ -29,6 +32,60 @@ def test_leaks_are_found_and_others_are_not(spark):
     assert leaks(documents(spark, []), tests).count() == 0
 
 
+def _plain_words(text):
+    return re.findall("[a-z0-9]+", (text or "").lower())
+
+
+def _bm25(items, passage):
+    """Each item's score for a passage as a share of its score for itself, from the usual formula."""
+    words = {i: Counter(_plain_words(f"{q} {a}")) for i, q, a in items}
+    having = Counter(w for found in words.values() for w in found)
+    mean = sum(sum(found.values()) for found in words.values()) / len(words)
+    passage = set(_plain_words(passage))
+    out = {}
+    for i, found in words.items():
+        parts = {w: math.log(1 + (len(words) - having[w] + 0.5) / (having[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * sum(found.values()) / mean))
+                 for w, n in found.items()}
+        out[i] = sum(v for w, v in parts.items() if w in passage) / sum(parts.values())
+    return out
+
+
+def test_scores_equal_plain_bm25_however_items_are_split(spark):
+    rng = random.Random(6)
+    items = [(i, words(rng, "ba ke lo", rng.choice([6, 12, 20])), words(rng, "ba ke lo mi", 3)) for i in range(60)]
+    rows = []
+    for i in range(90):  # short documents, each one passage, with a part of an item
+        _, question, answer = items[i % 60]
+        kept = [w for w in question.split() if rng.random() < 0.93]
+        rows.append((i, " ".join([words(rng, "ra se", 4), *kept, answer])))
+    expected = {}
+    for doc_id, text in rows:
+        own = [tuple(x) for x in zip(*(_plain_words(text)[k:] for k in range(3)), strict=False)]
+        for i, score in _bm25(items, text).items():
+            shares = []
+            for part in items[i][1:]:
+                found = _plain_words(part)
+                wanted = {tuple(found[k:k + 3]) for k in range(len(found) - 2)}
+                shares.append(sum(x in own for x in wanted) / len(wanted))
+            if score >= RETRIEVE and min(shares) >= OVERLAP:
+                expected[doc_id, i] = round(score, 9)
+    tests = spark.createDataFrame(items, "item_id long, question string, answer string")
+    assert len(expected) > 50
+    for items_a_pass in (100_000, 9):
+        found = leaks(documents(spark, rows), tests, items_a_pass).collect()
+        assert {(r.doc_id, r.item_id): round(r.score, 9) for r in found} == expected
+        clean = without_leaks(documents(spark, [*rows, (None, rows[0][1]), (None, None)]), tests, items_a_pass)
+        assert sorted(map(str, (r.doc_id for r in clean.collect()))) == sorted(map(str, {i for i, _ in rows} - {i for i, _ in expected} | {None}))
+
+
+def test_scattered_words_of_a_long_text_are_no_leak(spark):
+    rng = random.Random(7)
+    question, answer = words(rng, SYLLABLES, 30), "ba ke lo"
+    far = " ".join([question, words(rng, "xa xe xi", 3000), answer])
+    tests = spark.createDataFrame([(1, question, answer)], "item_id long, question string, answer string")
+    assert [r.doc_id for r in leaks(documents(spark, [(1, far), (2, f"{question} {answer}")]), tests).collect()] == [2]
+
+
 def test_notices_with_edits_and_spans(spark):
     rng = random.Random(2)
     rows, planted = [], {}

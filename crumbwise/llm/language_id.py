@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crumbwise.llm.samples import held_out, labelled_sample
+from crumbwise.llm.samples import evenly, held_out, labelled_sample
 from crumbwise.llm.words import BLOCK, LETTERS, Texts, rows_of, slice_hashes, texts, word_bounds
 
 TABLE = 1 << 15
 SAMPLE = 1200  # labelled documents to fit on, at most
-EXCERPT = 150  # words of each that are used, from a random place
 SEEN_BITS = 20
 CHAIN = 64
 EPOCHS = 6
@@ -112,7 +111,7 @@ class Chain:
 
 
 def fit(column: pa.Array, labels: list[str]) -> Chain:
-    """Fit on chains of alternating excerpts of different documents, so that switches occur in training."""
+    """Fit on chains of alternating pieces of different documents, which hold all their words, so that switches occur in training."""
     languages = sorted(set(labels))
     model = Chain(languages, np.zeros((3, TABLE, len(languages)), np.float32), np.zeros((len(languages),) * 2))
     if len(languages) < 2:
@@ -123,8 +122,6 @@ def fit(column: pa.Array, labels: list[str]) -> Chain:
         t, starts, ends = letter_words(t)
         rows = rows_of(t, starts)
         for i, (a, b) in enumerate(zip(rows[:-1], rows[1:], strict=True)):
-            a += rng.integers(max(b - a - EXCERPT, 0) + 1)
-            b = min(b, a + EXCERPT)
             while a < b:
                 stop = min(b, a + int(rng.integers(4, 40)))
                 pieces.append(b" ".join(t.data[x:y].tobytes() for x, y in zip(starts[a:stop], ends[a:stop], strict=True)))
@@ -209,7 +206,8 @@ def label_words(model: Chain, text: str) -> list[tuple[str, str, float]]:
 def predict(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Predict the language of every document, learning from ``documents`` (doc_id, text, lang).
 
-    A quarter of the ids is held out from training; at most ``sample`` of the others with a lang are used.
+    A quarter of the ids is held out from training; at most ``sample`` of the others with a lang are used, with their whole
+    texts and as evenly from all languages as there are texts.
     Returns doc_id, held_out, lang_pred, score, the mean probability of that language over the words, and familiar, for each row.
     As some language is always the likeliest, ``familiar`` tells whether the text is in a learned one at all: the share of its
     fourgrams that labelled texts have, 1 being that of a usual text in the language.  A text
@@ -218,7 +216,7 @@ def predict(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     labels = documents.select("doc_id", F.col("lang").alias("label")).where(~held_out(4, 2))
-    known = labelled_sample(rows, labels, sample)
+    known = labelled_sample(rows, evenly(labels, sample), sample)
     model = fit(known["text"].combine_chunks(), known["label"].to_pylist())
     grams = Familiar.build(known["text"].combine_chunks(), known["label"].to_pylist())
 

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from crumbwise.llm.samples import evenly, held_out, labelled_sample
 from crumbwise.llm.words import BLOCK, LETTERS, Texts, rows_of, slice_hashes, texts, word_bounds
@@ -203,18 +204,10 @@ def label_words(model: Chain, text: str) -> list[tuple[str, str, float]]:
     return [(raw[a:b].decode(), model.languages[p.argmax()], float(p.max())) for a, b, p in zip(starts, ends, found, strict=True)]
 
 
-def predict(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Predict the language of every document, learning from ``documents`` (doc_id, text, lang).
-
-    A quarter of the ids is held out from training; at most ``sample`` of the others with a lang are used, with their whole
-    texts and as evenly from all languages as there are texts.
-    Returns doc_id, held_out, lang_pred, score, the mean probability of that language over the words, and familiar, for each row.
-    As some language is always the likeliest, ``familiar`` tells whether the text is in a learned one at all: the share of its
-    fourgrams that labelled texts have, 1 being that of a usual text in the language.  A text
-    that is null or has no letter gets ``und``, 0 and 0, and so does all if no row has a lang.  Ties go to the first language in order.
-    Repeated rows stay, an empty table gives an empty result, and other columns are ignored.
-    """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def judged(documents: DataFrame, keep: Column, sample: int = SAMPLE) -> DataFrame:
+    """One row for each of ``documents`` (doc_id, text, lang): ``keep`` as ``row``, and lang_pred, score and familiar as ``predict`` gives them."""
+    text = F.col("text").cast("string")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     labels = documents.select("doc_id", F.col("lang").alias("label")).where(~held_out(4, 2))
     known = labelled_sample(rows, evenly(labels, sample), sample)
     model = fit(known["text"].combine_chunks(), known["label"].to_pylist())
@@ -238,15 +231,38 @@ def predict(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
                 familiar += np.where(usual > 0, grams.shares(t, starts, ends) / np.where(usual > 0, usual, 1), 1).clip(0, 1).tolist()
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(best, pa.string()),
                                               pa.array(score, pa.float64()), pa.array(familiar, pa.float64())],
-                                             ["doc_id", "has_letter", "lang_pred", "score", "familiar"])
+                                             ["row", "has_letter", "lang_pred", "score", "familiar"])
 
-    rows = rows.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    found = rows.mapInArrow(run, "doc_id long, has_letter boolean, lang_pred string, score double, familiar double")
+    rows = documents.select(keep.alias("row"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    schema = StructType([rows.schema["row"], *(StructField(c, t) for c, t in (
+        ("has_letter", BooleanType()), ("lang_pred", StringType()), ("score", DoubleType()), ("familiar", DoubleType())))])
+    found = rows.mapInArrow(run, schema)
     sure = F.col("has_letter") & F.col("lang_pred").isNotNull()
-    return found.select("doc_id", held_out(4, 2).alias("held_out"), F.when(sure, F.col("lang_pred")).otherwise("und").alias("lang_pred"),
+    return found.select("row", F.when(sure, F.col("lang_pred")).otherwise("und").alias("lang_pred"),
                         *(F.when(sure, F.col(c)).otherwise(0.0).alias(c) for c in ("score", "familiar")))
 
 
+def predict(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Predict the language of every document, learning from ``documents`` (doc_id, text, lang).
+
+    A quarter of the ids is held out from training; at most ``sample`` of the others with a lang are used, with their whole
+    texts and as evenly from all languages as there are texts.
+    Returns doc_id, held_out, lang_pred, score, the mean probability of that language over the words, and familiar, for each row.
+    As some language is always the likeliest, ``familiar`` tells whether the text is in a learned one at all: the share of its
+    fourgrams that labelled texts have, 1 being that of a usual text in the language.  A text
+    that is null or has no letter gets ``und``, 0 and 0, and so does all if no row has a lang.  Ties go to the first language in order.
+    Repeated rows stay, an empty table gives an empty result, and other columns are ignored.
+    """
+    found = judged(documents, F.col("doc_id").cast("long"), sample).withColumnRenamed("row", "doc_id")
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "familiar")
+
+
+def in_known_languages(documents: DataFrame, least_score: float, least_familiar: float) -> DataFrame:
+    """The rows of ``documents`` in a language that labelled ones teach, with all their columns and without a shuffle."""
+    found = judged(documents, F.struct("*"))
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= least_score) & (F.col("familiar") >= least_familiar)).select("row.*")
+
+
 def document_languages(spark, tables: str) -> DataFrame:
     """Languages of all documents of a folder of tables."""
     return predict(spark.read.parquet(f"{tables}/documents.parquet")).drop("familiar")

@@ -74,12 +74,12 @@ class Signer:
 
 
 def _profiles(documents: DataFrame, words: int, bands: int) -> DataFrame:
-    """doc_id, set size, two sums that identify the set, and the band keys."""
+    """doc_id and text_id, set size, two sums that identify the set, and the band keys."""
     def run(batches):
         signer = Signer(bands)
         for batch in batches:
             sizes, sums, keys = [], [], []
-            for s in shingle_sets(batch.column(1), words):
+            for s in shingle_sets(batch.column(2), words):
                 sizes.append(len(s))
                 sums.append((s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)))
                 keys.append(signer.keys(s).view(np.int64) if len(s) else np.empty(0, np.int64))
@@ -87,20 +87,20 @@ def _profiles(documents: DataFrame, words: int, bands: int) -> DataFrame:
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = pa.array(np.concatenate([np.empty(0, np.int64), *keys]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two),
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two),
                  pa.ListArray.from_arrays(pa.array(offsets), flat)],
-                ["doc_id", "n_shingles", "set1", "set2", "bands"])
+                ["doc_id", "text_id", "n_shingles", "set1", "set2", "bands"])
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>")
+    return documents.mapInArrow(run, "doc_id long, text_id long, n_shingles long, set1 long, set2 long, bands array<long>")
 
 
 def _sets(documents: DataFrame, words: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc", "shingles"])
 
-    return documents.mapInArrow(run, "doc_id long, shingles binary")
+    return documents.select("text_id", "text").mapInArrow(run, "doc long, shingles binary")
 
 
 def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
@@ -154,20 +154,48 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     get a row each.  A row without doc_id links nothing; its component_id is null and it is kept.
     An empty table gives an empty result; other columns are ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = _grouped(documents, words, percent)
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"),
+                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of near duplicates among ``documents`` (doc_id, text), with all its columns.
+
+    The row with the smallest doc_id stays, those without one coming last; rows that share an id are judged by their own
+    texts.  Rows without words are no duplicates, but of rows with equal ids and texts one stays.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    last = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text), 2)  # stands for a missing id
+    rows = documents.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), last), "_text": F.xxhash64(text)})
+    found = _grouped(rows.select(F.col("_doc").alias("doc_id"), "text"), words, percent)
+    stays = found.where(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "text_id"))).select(
+        F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"))
+    return rows.join(stays, ["_doc", "_text"], "left_semi").dropDuplicates(["_doc", "_text"]).select(documents.columns)
+
+
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, text_id, n_shingles and ``first`` for each row: the doc_id and text_id of the first text of its group.
+
+    A hash of the text is what links lead to, so rows that share a doc_id but not a text have links of their own.  Rows
+    without words or doc_id are in no group.
+    """
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    documents = documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     profiles = durable(_profiles(documents, words, bands_for(percent)))
     same = ["n_shingles", "set1", "set2"]
     firsts = (profiles.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(same)
-              .agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")))
+              .agg(F.min("text_id").alias("doc"), F.min(F.struct("doc_id", "text_id")).alias("first"), F.first("bands").alias("bands")))
 
     seats = firsts.select("doc", F.explode("bands").alias("bucket"))
     seats = durable(seats.join(seats.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
     seats = seats.join(seats.groupBy("doc").agg(F.sum("n").alias("weight")), "doc")
-    centres = seats.groupBy("bucket").agg((-F.max(F.struct("weight", -F.col("doc")))["col2"]).alias("centre"))
+    centres = seats.groupBy("bucket").agg(F.max(F.struct("weight", "doc"))["doc"].alias("centre"))
     seats = durable(seats.join(centres, "bucket").select("bucket", "doc", "centre"))
 
-    wanted = documents.join(seats.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = durable(_sets(wanted.dropDuplicates(["doc_id"]), words))
+    wanted = documents.join(seats.select(F.col("doc").alias("text_id")).distinct(), "text_id", "left_semi")
+    sets = durable(_sets(wanted.dropDuplicates(["text_id"]), words))
     stars = seats.where("doc <> centre").select("doc", "centre").distinct()
     stars = (stars.join(sets.toDF("doc", "set_a"), "doc").join(sets.toDF("centre", "set_b"), "centre")
              .select(F.col("doc").alias("a"), F.col("centre").alias("b"), "set_a", "set_b"))
@@ -179,12 +207,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     joined = (joined.join(more, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
               .union(more.toDF("node", "component").join(joined, "node", "left_anti")))
 
-    groups = firsts.select(*same, F.col("doc").alias("node")).join(joined, "node", "left")
-    groups = groups.select(*(F.col(c).alias(f"_{c}") for c in same), F.coalesce("component", "node").alias("component"))
+    groups = firsts.select(*same, "first", F.col("doc").alias("node")).join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = groups.drop("first").join(groups.groupBy("component").agg(F.min("first").alias("first")), "component")
+    groups = groups.select(*(F.col(c).alias(f"_{c}") for c in same), "first")
     found = profiles.drop("bands").join(groups, [F.col(c) == F.col(f"_{c}") for c in same], "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    return found.select("doc_id", "text_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("first"))
 
 
 def _rest(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -209,7 +236,7 @@ def _rest(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     probes = seats.where(stray).select("bucket", "doc", "component", F.lit(True).alias("probe"),
                                        F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("i"),
                                        F.pmod(place, "columns").alias("j"))
-    blocks = members.union(probes).join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+    blocks = members.union(probes).join(sets, "doc")
     return blocks.groupBy("bucket", "i", "j").applyInArrow(_linked_components(percent), "a long, b long")
 
 

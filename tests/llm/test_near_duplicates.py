@@ -3,7 +3,7 @@
 import random
 import re
 
-from crumbwise.llm.near_duplicates import near_duplicates
+from crumbwise.llm.near_duplicates import near_duplicates, one_of_each
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -54,3 +54,18 @@ def test_groups_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_that_share_an_id_have_links_of_their_own(spark):
+    one, two = (" ".join(f"{x}{i}" for i in range(80)) for x in "ab")
+    rows = [(1, one, "x"), (1, two, "x"), (2, f"{one} c", "x"), (3, f"{two} c", "x"), (4, "other words", "x")]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    rows = [(5, one, "a"), (2, f"{one} c", "b"), (None, one, "c"), (2, two, "d"), (2, two, "d"), (None, f"{three} c", "e"), (None, three, "f"),
+            (7, None, "g"), (8, "", "h"), (None, None, "i")]
+    found = sorted(r.component_id for r in one_of_each(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found in (["b", "d", "e", "g", "h", "i"], ["b", "d", "f", "g", "h", "i"])

@@ -46,6 +46,25 @@ def test_unlearned_languages_go_and_clean_documents_stay(spark):
     assert found.count() == clean.count()
 
 
+def test_rows_are_judged_by_their_own_texts(spark, tmp_path):
+    rng = random.Random(10)
+    clean = [words(rng, SYLLABLES["en"], 90) + " the" * 20 for _ in range(6)]
+    clean = [" ".join(rng.sample(t.split(), len(t.split()))) for t in clean]
+    item = words(rng, "ti vo ra se", 20) + ". " + words(rng, "ti vo ra se", 4) + "."
+    rows = [(1, clean[0], "en"), (1, f"{clean[1]} {item}", "en"), (1, clean[2], "en"), (1, "too short", "en"), (None, clean[3], "en"),
+            (None, f"{clean[4]} {item}", "en"), (None, None, None), (2, clean[5], None)]
+    docs = spark.createDataFrame([(*r, "s", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(r.text for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted([clean[0], clean[2], clean[3], clean[5]])
+
+
+def test_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_odd_tables(spark):
     found = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert found.where("size(token_ids) = 0").count() == 0 < found.count()

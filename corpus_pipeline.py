@@ -2,7 +2,8 @@
 
 Run it with ``run(spark, folder)`` on a folder with the tables ``documents`` (doc_id, text, lang, source, n_chars)
 and ``benchmark`` (item_id, text).  Intermediate tables go below the shared folder in ``spark.checkpoint.dir``, so a
-lost executor costs no finished stage.  Documents without a doc_id pass the stages that decide by id.
+lost executor costs no finished stage.  Every row is judged by its own text: rows without a doc_id like others, and rows that
+share one apart.  An empty table of documents gives an empty result.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crumbwise.llm import byte_bpe, decontamination, language_id, near_duplicates, quality_rules
 from crumbwise.session import scratch_dir
@@ -20,35 +20,32 @@ LEAST_LANGUAGE_SCORE = 0.3
 LEAST_FAMILIAR = 0.65  # clean documents have 0.93 and more, texts in unlearned languages about 0.45 and less
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def pass_quality_rules(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
+    """Drop documents that break a quality rule, null and empty texts among them."""
     return quality_rules.passing(docs)
 
 
 def know_language(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach."""
-    found = language_id.predict(docs)
-    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("familiar") < LEAST_FAMILIAR)))
+    """Drop documents in no language that the labelled ones teach, and texts without letters."""
+    return language_id.in_known_languages(docs, LEAST_LANGUAGE_SCORE, LEAST_FAMILIAR)
 
 
 def drop_near_duplicates(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    named = _without(docs.where("doc_id IS NOT NULL"), near_duplicates.near_duplicates(docs).where("NOT kept"))
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    """Keep one document of each group that shares four fifths of its five-word shingles, the one with the smallest doc_id.
+
+    Of rows that repeat both doc_id and text, one stays.  Texts without words are no duplicates of each other.
+    """
+    return near_duplicates.one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; null and empty texts contain none."""
     items = decontamination.questions_and_answers(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, decontamination.leaks(docs, items))
+    return decontamination.without_leaks(docs, items)
 
 
 def encode_tokens(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add token ids, with the offsets that decoding needs."""
+    """Add token ids, with the offsets that decoding needs; null and empty texts have none."""
     return byte_bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 

@@ -27,3 +27,14 @@ def tokens_or_empty(text: Column) -> Column:
 def text_key(text: Column) -> Column:
     """Sixteen bytes that stand for a text in joins and groupings, however long it is."""
     return F.unhex(F.md5(text.cast("binary")))
+
+
+# What stands between the labels of a navigation path.  A slash counts only with white space on both sides: `1/2 in` is a label.
+LABEL_SPACE = " \t\n\r"
+LABEL_SEPARATOR = rf"[>»|]|::|(?<=[{LABEL_SPACE}])/(?=[{LABEL_SPACE}])"
+
+
+def path_labels(text: Column) -> Column:
+    """The labels of a navigation path from its root on, lower-cased and trimmed, empty ones left out."""
+    labels = F.transform(F.split(F.lower(text), LABEL_SEPARATOR), lambda x: F.btrim(x, F.lit(LABEL_SPACE)))
+    return F.filter(labels, lambda x: x != "")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crumbwise.functions.scoring import lookup
-from crumbwise.functions.text import text_key
-from crumbwise.functions.time import utc_day
+from crumbwise.functions.scoring import first_max_index, lookup
+from crumbwise.functions.text import path_labels, text_key
+from crumbwise.functions.time import utc_day, utc_month
 from crumbwise.operators.reports import filter_covered, store_prediction_groups
 from crumbwise.sources.model import LinearModel
 
@@ -145,3 +145,46 @@ def store_coverage_summary(tagged: DataFrame) -> DataFrame:
         F.count_if(accepted & ~kept).alias("uncovered"),
         F.count_if(kept).alias("kept"),
         F.coalesce(F.sum(F.when(kept, F.col("noItems"))), F.lit(0)).cast("bigint").alias("kept_items"))
+
+
+def store_category_history(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """From which month to which month each store confidently sold each category.
+
+    A store sells a category in a UTC crawl month if the item-weighted mean confidence of that month's kept rows predicted
+    as it is above ``threshold``.  Only months in which the store has kept rows count: others neither end a run nor make it
+    longer.  ``ongoing`` marks runs that reach the store's latest month.  Rows without a crawl time are left out.
+    """
+    kept = filter_covered(scored).where(F.col("crawledAt").isNotNull())
+    n = F.col("noItems").cast("double")
+    groups = kept.groupBy("storeId", utc_month("crawledAt").alias("month"), "categoryId", "category").agg(
+        (F.sum(n * F.col("probability")) / F.sum(n)).alias("confidence"))
+    # From here on there is at most one row per store, month and category.
+    months = Window.partitionBy("storeId").orderBy("month")
+    numbered = groups.withColumn("nth", F.dense_rank().over(months))
+    numbered = numbered.withColumn("latest", F.max("nth").over(Window.partitionBy("storeId")))
+    sold = numbered.where(F.col("confidence") > F.lit(threshold))
+    in_order = Window.partitionBy("storeId", "categoryId").orderBy("nth")
+    runs = sold.withColumn("run", F.col("nth") - F.row_number().over(in_order))
+    return runs.groupBy("storeId", "categoryId", "category", "run").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).cast("int").alias("months"),
+        (F.max("nth") == F.max("latest")).alias("ongoing")).drop("run")
+
+
+def store_label_categories(scored: DataFrame, model: LinearModel) -> DataFrame:
+    """The category that each of a store's own navigation labels mostly leads to.
+
+    A kept row counts for every label of its path, once each.  Each class's probability is averaged over these rows, weighted
+    by items, and the class with the largest mean names the label.
+    """
+    k = model.n_classes
+    n = F.col("noItems").cast("double")
+    rows = filter_covered(scored).select("storeId", "noItems", "probabilities", F.explode(F.array_distinct(path_labels(F.col("breadCrumbs")))).alias("label"))
+    sums = rows.groupBy("storeId", "label").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("noItems").alias("items"),
+        *[F.sum(n * F.get("probabilities", c)).alias(f"_s{c}") for c in range(k)])
+    means = sums.select("storeId", "label", "rows", "items", *[(F.col(f"_s{c}") / F.col("items")).alias(f"_m{c}") for c in range(k)])
+    values = [F.col(f"_m{c}") for c in range(k)]
+    best = first_max_index(values)
+    return means.select("storeId", "label", "rows", "items", lookup(model.category_ids, best, "bigint").alias("categoryId"),
+                        lookup(model.category_names, best, "string").alias("category"),
+                        (F.greatest(*values) if k > 1 else values[0]).alias("probability"))

@@ -6,10 +6,14 @@ texts count once per label row.  Each distinct labeled text is scored once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crumbwise.operators.scoring import score_column, score_texts
+from crumbwise.operators.reports import is_kept
+from crumbwise.operators.scoring import score_column, score_column_by, score_texts
 from crumbwise.session import broadcast_if_bounded
 from crumbwise.sources.lexicon import Lexicon
 from crumbwise.sources.model import LinearModel
@@ -22,7 +26,7 @@ def _scored_labels(labels: DataFrame, model: LinearModel, lexicon: Lexicon | Non
     scored = score_column(renamed, "breadCrumbs", model, lexicon)
     return scored.select("label_id", "breadCrumbs", "label", "source",
                          F.col("categoryId").alias("predicted"),
-                         F.col("label").isin(list(model.category_ids)).alias("in_model"))
+                         F.col("label").isin(list(model.category_ids)).alias("in_model"), "coverage", "probability")
 
 
 def accuracy(labels: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
@@ -93,3 +97,59 @@ def version_agreement(texts: DataFrame, current: LinearModel, older: LinearModel
     return per.select("categoryId", "texts", "agreeing",
                       F.try_divide(F.col("agreeing").cast("double"), F.col("texts").cast("double"))
                       .alias("agreement"))
+
+
+def switch_report(rows: DataFrame, old: LinearModel, new: LinearModel, lexicon: Lexicon | None, threshold: float = 0.5) -> DataFrame:
+    """Categories that stores would gain, lose or keep in the store report if ``new`` took over from ``old``.
+
+    ``rows`` are accepted breadcrumb rows; they are stemmed and scored once for both models.  Each model has its own
+    vocabulary, so it keeps its own rows.  One aggregation sums both sides, which makes a join of the two reports
+    needless: rows meet by storeId, storeName (null being one name) and categoryId.
+    """
+    scored = score_column_by(rows, "breadCrumbs", [old, new], lexicon)
+    sides = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("side"), F.col(f"categoryId_{i}").alias("categoryId"), F.col(f"coverage_{i}").alias("coverage"),
+                 F.col(f"probability_{i}").alias("probability")) for i in (0, 1)]))
+    n = F.col("noItems").cast("double")
+    kept = scored.select("storeId", "storeName", "noItems", sides.alias("s")).select("storeId", "storeName", "noItems", "s.*").where(is_kept())
+
+    def confidence(side):
+        mean = F.sum(F.when(F.col("side") == side, n * F.col("probability"))) / F.sum(F.when(F.col("side") == side, n))
+        return F.when(mean > F.lit(threshold), mean)
+
+    groups = kept.groupBy("storeId", "storeName", "categoryId").agg(confidence(0).alias("old_probability"), confidence(1).alias("new_probability"))
+    before, after = F.col("old_probability").isNotNull(), F.col("new_probability").isNotNull()
+    change = F.when(before & after, "kept").when(before, "lost").otherwise("gained")
+    return groups.where(before | after).select("storeId", "storeName", "categoryId", change.alias("change"), "old_probability", "new_probability")
+
+
+def calibration_curve(labels: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
+    """How often predictions of each confidence are right, as a curve that never falls.
+
+    Rows labeled with a class of the model and matched by its vocabulary are counted by their winning probability,
+    rounded half up to four decimals.  That leaves 10,001 rows at most, to which one task fits the curve.
+    """
+    scored = _scored_labels(labels, model, lexicon).where(F.col("in_model") & (F.col("coverage") > 0))
+    counts = scored.groupBy(F.round("probability", 4).cast("decimal(5,4)").alias("confidence")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("predicted") == F.col("label")).alias("correct"))
+    return counts.repartition(1).mapInPandas(_fit_curve, "confidence decimal(5,4), rows bigint, correct bigint, calibrated double")
+
+
+def _fit_curve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Isotonic regression by pooling adjacent violators, in whole numbers."""
+    frames = list(frames)
+    if frames:
+        points = pd.concat(frames).sort_values("confidence", ignore_index=True)
+        yield points.assign(calibrated=isotonic(points["rows"].tolist(), points["correct"].tolist()))
+
+
+def isotonic(rows: Sequence[int], correct: Sequence[int]) -> list[float]:
+    """The never-falling shares of ``correct`` in ``rows`` with the least squared error over all rows."""
+    pools = []  # rows, correct, points
+    for n, hits in zip(rows, correct, strict=True):
+        points = 1
+        while pools and pools[-1][1] * n >= hits * pools[-1][0]:
+            more, more_hits, more_points = pools.pop()
+            n, hits, points = n + more, hits + more_hits, points + more_points
+        pools.append((n, hits, points))
+    return [hits / n for n, hits, points in pools for _ in range(points)]

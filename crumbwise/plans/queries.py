@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbwise.functions.text import text_key, tokens, tokens_or_empty
-from crumbwise.operators import analytics, evaluation, quality, reports, training
+from crumbwise.operators import analytics, evaluation, explanations, neighbours, quality, reports, training
 from crumbwise.operators import features as feat
 from crumbwise.functions.time import utc_day
 from crumbwise.operators.scoring import class_rows, score_column, score_texts
@@ -310,6 +310,12 @@ def predict_proba(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _as_breadcrumbs(scored.select(TEXT, "coverage", "probabilities"))
 
 
+def prediction_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each matched term, and the intercept, added to the score of each distinct text's winning class."""
+    inp = Inputs(spark, tables_dir)
+    return _as_breadcrumbs(explanations.prediction_explanations(feat.distinct_texts(inp.crumbs), inp.model(), inp.lexicon))
+
+
 def categorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category, probability and coverage of every distinct text, null read as empty."""
     inp = Inputs(spark, tables_dir)
@@ -443,6 +449,26 @@ def store_mix_drift(spark: SparkSession, tables_dir: str, early: str = "2026-02"
     return analytics.store_mix_drift(inp.scored(inp.accepted(keep_columns=True)), inp.model(), early, late)
 
 
+def store_category_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From which month to which month each store confidently sold each category."""
+    inp = Inputs(spark, tables_dir)
+    return analytics.store_category_history(inp.scored(inp.accepted(keep_columns=True)))
+
+
+def store_label_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category that each of a store's own navigation labels mostly leads to."""
+    inp = Inputs(spark, tables_dir)
+    return analytics.store_label_categories(inp.scored(), inp.model())
+
+
+def store_similar_stores(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """The stores whose category mix is most similar to each store's."""
+    inp = Inputs(spark, tables_dir)
+    mixes = reports.store_probabilities(inp.scored(), inp.model())
+    vectors = mixes.select(F.col("storeId").alias("id"), F.array(*reports.probability_columns(inp.model())).alias("v"))
+    return neighbours.most_similar(vectors, top).toDF("storeId", "rank", "other_storeId", "similarity")
+
+
 def store_probabilities_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R2 over the latest crawl of each store's breadcrumb only."""
     inp = Inputs(spark, tables_dir)
@@ -522,6 +548,28 @@ def model_version_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.version_agreement(texts, inp.model(), inp.model(inp.previous_model_id), inp.lexicon)
 
 
+def calibrate_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often predictions of each confidence are right on labeled breadcrumbs, as a curve that never falls."""
+    inp = Inputs(spark, tables_dir)
+    return evaluation.calibration_curve(inp.evaluation_rows(), inp.model(), inp.lexicon)
+
+
+def model_switch_report(spark: SparkSession, tables_dir: str, old_id: int | None = None, new_id: int | None = None) -> DataFrame:
+    """Store categories that a switch from the previous to the current model would gain, lose or keep.
+
+    Raises :class:`crumbwise.sources.model.ModelError` before anything is scored if a model isn't usable.
+    """
+    inp = Inputs(spark, tables_dir)
+    old, new = inp.model(inp.previous_model_id if old_id is None else old_id), inp.model(new_id)
+    return evaluation.switch_report(inp.accepted(), old, new, inp.lexicon)
+
+
+def cross_validate_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labeled row predicted by a newly trained model that never saw its text."""
+    inp = Inputs(spark, tables_dir)
+    return training.cross_validate(inp.evaluation_rows(), inp.model(), inp.lexicon)
+
+
 # ---------------------------------------------------------------- job, sinks, upserts, training
 
 def write_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

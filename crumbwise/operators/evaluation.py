@@ -7,14 +7,18 @@ texts count once per label row.  Each distinct labeled text is scored once.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crumbwise.functions.time import utc_month
 from crumbwise.operators.reports import is_kept
 from crumbwise.operators.scoring import score_column, score_column_by, score_texts
-from crumbwise.session import broadcast_if_bounded
+from crumbwise.operators.training import cross_validate
+from crumbwise.session import broadcast_if_bounded, stored
 from crumbwise.sources.lexicon import Lexicon
 from crumbwise.sources.model import LinearModel
 
@@ -123,6 +127,61 @@ def switch_report(rows: DataFrame, old: LinearModel, new: LinearModel, lexicon:
     return groups.where(before | after).select("storeId", "storeName", "categoryId", change.alias("change"), "old_probability", "new_probability")
 
 
+def live_model_report(crawl: DataFrame, labels: DataFrame, models: Sequence[tuple[datetime, LinearModel]], lexicon: Lexicon | None) -> DataFrame:
+    """How the model that was live at the time served each UTC month: what it matched, how sure it was, how often labels agree.
+
+    ``models`` are the usable ones with their publication times (UTC); the latest published one is live, of equal times the
+    one with the larger id.  ``crawl`` are accepted breadcrumb rows with items and a crawledAt, ``labels`` evaluation rows.
+    Every row is scored once, by its own model: the rows of each model's time are read apart.  Rows from before the first
+    model have a null model_id and no scores.
+    """
+    rows = crawl.select(F.col("crawledAt").alias("at"), "breadCrumbs", "noItems", F.lit(None).cast("bigint").alias("label")).unionByName(
+        labels.select(F.col("labeledAt").alias("at"), "breadCrumbs", F.lit(None).cast("bigint").alias("noItems"), F.col("categoryId").alias("label")))
+    rows = rows.where("at IS NOT NULL").withColumn("month", utc_month("at"))
+    order = sorted(models, key=lambda m: (m[0], m[1].model_id))
+    micros = F.unix_micros("at")
+    times = [(published - datetime(1970, 1, 1)) // timedelta(microseconds=1) for published, _ in order]
+    empty = {"model_id": "bigint", "coverage": "double", "probability": "double", "categoryId": "bigint", "known": "boolean"}
+    parts = [(rows.where(micros < times[0]) if times else rows).select("*", *[F.lit(None).cast(t).alias(c) for c, t in empty.items()])]
+    for (_, model), begin, end in zip(order, times, [*times[1:], None][:len(times)], strict=True):
+        if begin == end:
+            continue
+        own = rows.where((micros >= begin) & (micros < end) if end is not None else micros >= begin)
+        parts.append(score_column(own, "breadCrumbs", model, lexicon).select(
+            *rows.columns, F.lit(model.model_id).cast("bigint").alias("model_id"), "coverage", "probability", "categoryId",
+            F.col("label").isin(list(model.category_ids)).alias("known")))
+    crawled, labeled = F.col("noItems").isNotNull(), F.col("label").isNotNull()
+    matched = crawled & (F.col("coverage") > 0)
+    n = F.col("noItems").cast("double")
+
+    def number(column):
+        return F.coalesce(column, F.lit(0)).cast("bigint")
+
+    report = reduce(DataFrame.unionByName, parts).groupBy("month", "model_id").agg(
+        F.count_if(crawled).alias("crawl_rows"), F.count_if(labeled).alias("label_rows"), number(F.sum("noItems")).alias("items"),
+        number(F.sum(F.when(matched, F.col("noItems")))).alias("matched_items"),
+        (F.sum(F.when(matched, n * F.col("probability"))) / F.sum(F.when(matched, n))).alias("confidence"),
+        F.count_if(labeled & F.col("known")).alias("known_labels"), F.count_if(labeled & F.col("known") & (F.col("label") == F.col("categoryId"))).alias("correct"))
+    report = report.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("known_labels").cast("double")))
+    scores = ["matched_items", "confidence", "known_labels", "correct", "accuracy"]
+    return report.select("month", "model_id", "crawl_rows", "label_rows", "items", *[F.when(F.col("model_id").isNotNull(), F.col(c)).alias(c) for c in scores])
+
+
+def doubtful_labels(labels: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
+    """Labeled rows whose category is probably wrong, with a better one: label_id, categoryId, suggested_categoryId.
+
+    Two witnesses judge a label: the published model, and a model trained on the other labels without the row's text.  A label is
+    doubted if neither agrees with it.  The suggestion is what the newly trained model says, which has seen how
+    labels are given today.
+    """
+    trained = cross_validate(labels, model, lexicon).select("label_id", "predicted_categoryId")
+    # Written first: a filter on the predicted class would be pushed into the scoring, with a copy of all its steps for each class.
+    published = stored(_scored_labels(labels, model, lexicon).where("in_model").select("label_id", "label", "predicted"), "label-predictions")
+    both = published.join(trained, "label_id")
+    return both.where((F.col("predicted") != F.col("label")) & (F.col("predicted_categoryId") != F.col("label"))).select(
+        "label_id", F.col("label").alias("categoryId"), F.col("predicted_categoryId").alias("suggested_categoryId"))
+
+
 def calibration_curve(labels: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
     """How often predictions of each confidence are right, as a curve that never falls.
 

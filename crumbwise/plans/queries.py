@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbwise.functions.text import text_key, tokens, tokens_or_empty
-from crumbwise.operators import analytics, evaluation, explanations, neighbours, quality, reports, training
+from crumbwise.operators import analytics, evaluation, explanations, impact, neighbours, quality, reports, segments, training
 from crumbwise.operators import features as feat
 from crumbwise.functions.time import utc_day
 from crumbwise.operators.scoring import class_rows, score_column, score_texts
@@ -509,6 +509,26 @@ def model_vocabulary_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "occurrences", "items")]))
 
 
+def vocabulary_term_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many kept rows and items would drop out or change category without each vocabulary term."""
+    inp = Inputs(spark, tables_dir)
+    return impact.vocabulary_term_impact(inp.accepted(), inp.model(), inp.lexicon)
+
+
+def store_segments(spark: SparkSession, tables_dir: str, count: int = 20, output: str | None = None) -> DataFrame:
+    """Every store's segment among ``count`` by category mix, and its distance from the segment's mean mix.
+
+    The table of segments, with their store counts and mean mixes, is written to ``output``.
+    """
+    inp = Inputs(spark, tables_dir)
+    mixes = reports.store_probabilities(inp.scored(), inp.model())
+    names = reports.probability_columns(inp.model())
+    members, found = segments.segment(mixes.select(F.col("storeId").alias("id"), F.array(*names).alias("v")), count)
+    table = found.select("segment", F.col("members").alias("stores"), *[F.get("centre", c).alias(name) for c, name in enumerate(names)])
+    table.write.parquet(output or scratch_dir(spark, "store-segments"))
+    return members.withColumnRenamed("id", "storeId")
+
+
 # ---------------------------------------------------------------- model evaluation
 
 def model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -564,6 +584,20 @@ def model_switch_report(spark: SparkSession, tables_dir: str, old_id: int | None
     return evaluation.switch_report(inp.accepted(), old, new, inp.lexicon)
 
 
+def live_model_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage, confidence and accuracy of the model that was live in each month."""
+    inp = Inputs(spark, tables_dir)
+    published = models.publication_times(inp.model_docs)
+    crawl = inp.accepted(keep_columns=True).where((F.col("noItems") > 0) & F.col("crawledAt").isNotNull())
+    return evaluation.live_model_report(crawl, inp.evaluation_rows(), [(t, inp.model(i)) for i, t in published.items() if t], inp.lexicon)
+
+
+def audit_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labeled rows whose category is probably wrong, with a better suggestion."""
+    inp = Inputs(spark, tables_dir)
+    return evaluation.doubtful_labels(inp.evaluation_rows(), inp.model(), inp.lexicon)
+
+
 def cross_validate_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labeled row predicted by a newly trained model that never saw its text."""
     inp = Inputs(spark, tables_dir)

@@ -16,6 +16,7 @@ checked before it is cast; integer literals are accepted wherever numbers are, s
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,15 +168,20 @@ def vocabulary_diff(model_docs: DataFrame, old_id: int, new_id: int) -> DataFram
 
 
 def valid_model_ids(model_docs: DataFrame) -> list[int]:
-    """Ids of usable models, newest publication first.
+    """Ids of usable models, newest publication first."""
+    return list(publication_times(model_docs))
+
+
+def publication_times(model_docs: DataFrame) -> dict[int, datetime | None]:
+    """Ids of usable models with their publication times in UTC, newest first.
 
     One row per model document reaches the driver; ordering them there keeps the large
     validation expression out of any join or sort.
     """
-    rows = validate_models(model_docs, "publishedAt").collect()
-    usable = [r for r in rows if r.valid]
-    usable.sort(key=lambda r: (r.publishedAt is not None, r.publishedAt, r.model_id), reverse=True)
-    return [int(r.model_id) for r in usable]
+    times = model_docs.withColumn("_micros", F.unix_micros("publishedAt"))
+    usable = [r for r in validate_models(times, "_micros").collect() if r.valid]
+    usable.sort(key=lambda r: (r["_micros"] is not None, r["_micros"], r.model_id), reverse=True)
+    return {int(r.model_id): None if r["_micros"] is None else datetime(1970, 1, 1) + timedelta(microseconds=r["_micros"]) for r in usable}
 
 
 def current_model_id(model_docs: DataFrame) -> int:

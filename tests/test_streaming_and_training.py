@@ -1,10 +1,14 @@
 """Streams over a folder that receives files, and fitting a model from labels."""
 
+import random
+from datetime import datetime
+
 from conftest import data_dir
 from fixtures import GOLDEN_MODEL, GOLDEN_ROWS, golden, lexicon_lines, model_docs
 from pyspark.sql import functions as F
 
 from crumbwise.operators import evaluation, reports
+from crumbwise.operators.quality import latest_crawl_snapshot
 from crumbwise.operators.scoring import score_column
 from crumbwise.operators.training import model_document, train_ovr_model
 from crumbwise.plans.inputs import Inputs, release
@@ -13,6 +17,7 @@ from crumbwise.sources.crumbs import split_valid
 from crumbwise.sources.lexicon import load_lexicon
 from crumbwise.sources.model import load_model, validate_models
 from crumbwise.sources.tables import CRUMBS_SCHEMA
+from crumbwise.streaming import current
 from crumbwise.streaming import reports as streams
 
 
@@ -57,6 +62,26 @@ def test_store_mix_stream_equals_batch(spark):
     assert got == exp
 
 
+def test_current_categories_follow_the_latest_crawl_in_any_order(spark):
+    """Made-up crawls: re-crawls, late and repeated deliveries, and a breadcrumb that lost its items."""
+    _, model, lexicon, _ = golden(spark)
+    rng = random.Random(1)
+    texts = ["Home > Kitchen", "Kitchens", "Books > Arts", "Books > Books", "show-case", "zzz", "", None]
+    rows = [(rng.choice([1, 2, 3, None]), rng.choice(["A", "B", None]), rng.choice(texts), rng.choice([None, 0, 1, 5, 9]),
+             datetime(2026, 3, rng.randint(1, 9)) if rng.random() < 0.9 else None, datetime(2026, 4, 1 + i // 10, i % 10)) for i in range(150)]
+    crumbs = spark.createDataFrame(rows, CRUMBS_SCHEMA)
+    scored = score_column(split_valid(latest_crawl_snapshot(crumbs)).accepted, "breadCrumbs", model, lexicon)
+    expected = sorted(str([round(x, 9) if isinstance(x, float) else x for x in r]) for r in reports.store_predictions(scored).collect())
+    root = scratch_dir(spark, "current-stream-test")
+    deliveries = [rows[75:], rows[:50], rows[40:90]]
+    for i, part in enumerate(deliveries):
+        spark.createDataFrame(part, CRUMBS_SCHEMA).coalesce(1).write.parquet(f"{root}/in/{i}")
+        stream = streams.read_crumb_stream(spark, f"{root}/in", files_per_trigger=1)
+        current.start_current_categories_stream(stream, model, lexicon, f"{root}/table", f"{root}/cp").awaitTermination()
+    found = current.CurrentCrawls(spark, f"{root}/table").report().collect()
+    assert sorted(str([round(x, 9) if isinstance(x, float) else x for x in r]) for r in found) == expected != []
+
+
 # Made-up labeled breadcrumbs for three categories.
 WORDS = {10164: ["home", "kitchen", "garden"], 20001: ["book", "art", "arts"], 30001: ["show", "case"]}
 

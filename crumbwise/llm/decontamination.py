@@ -26,6 +26,7 @@ PASS_ITEMS = 100_000  # items whose index tasks hold at once, some 100 MB; docum
 RETRIEVE = 0.5  # of an item's score against itself
 OVERLAP = 0.6  # of the runs of question and answer
 RUN = 3
+SCORES_AT_ONCE = 1 << 20
 
 
 def _hashes(column: pa.Array) -> list[np.ndarray]:
@@ -105,23 +106,36 @@ class Index:
         begin = rows[:-1][row] + half * (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
         end = np.minimum(begin + self.width, rows[1:][row])
         low, high = np.searchsorted(known, begin), np.searchsorted(known, end)
-        bound = np.r_[0, np.cumsum(np.maximum.reduceat(self.most, self.at[:-1])[term])]
+        most = np.maximum.reduceat(self.most, self.at[:-1])
+        bound = np.r_[0, np.cumsum(most[term])]
+        maybe = np.flatnonzero(bound[high] - bound[low] >= RETRIEVE - 1e-6)
         best = {}
-        for p in np.flatnonzero(bound[high] - bound[low] >= RETRIEVE - 1e-6):
-            query = np.unique(term[low[p]:high[p]])
-            entries = _spans(self.at[query], self.at[query + 1])
-            _, place = np.unique(self.block[entries], return_inverse=True)
-            entries = entries[(np.bincount(place, self.most[entries]) >= RETRIEVE - 1e-6)[place]]
-            postings = _spans(self.begin[entries], self.begin[entries + 1])
-            items, place = np.unique(self.item[postings], return_inverse=True)
-            scores = np.bincount(place, self.impact[postings], minlength=len(items))
-            for i in np.flatnonzero(scores >= RETRIEVE):
-                key = row[p], items[i]
-                if scores[i] > best.get(key, (0,))[0]:
-                    best[key] = scores[i], begin[p], end[p]
+        for some in np.array_split(maybe, len(maybe) * max(len(self.ids), self.width) // SCORES_AT_ONCE + 1):
+            for p, item, score in zip(*self._scores(term, low[some], high[some]), strict=True):
+                key = row[some[p]], item
+                if score > best.get(key, (0,))[0]:
+                    best[key] = score, begin[some[p]], end[some[p]]
         for (r, i), (score, a, b) in best.items():
             yield r, i, float(score), max(a - half, rows[r]), min(b + half, rows[r + 1])
 
+    def _scores(self, term: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, item and score of all items above the threshold, for passages that hold the terms from ``low`` to ``high``.
+
+        Postings are read only in blocks whose greatest impacts reach the threshold.
+        """
+        passage = np.repeat(np.arange(len(low)), high - low)
+        passage, query = np.divmod(np.unique(passage * len(self.terms) + term[_spans(low, high)]), len(self.terms))
+        entries = _spans(self.at[query], self.at[query + 1])
+        passage = np.repeat(passage, self.at[query + 1] - self.at[query])
+        place = passage * (len(self.ids) // BLOCK_ITEMS + 1) + self.block[entries]
+        stays = np.bincount(place, self.most[entries])[place] >= RETRIEVE - 1e-6
+        entries, passage = entries[stays], passage[stays]
+        postings = _spans(self.begin[entries], self.begin[entries + 1])
+        place = np.repeat(passage, self.begin[entries + 1] - self.begin[entries]) * len(self.ids) + self.item[postings]
+        scores = np.bincount(place, self.impact[postings])
+        found = np.flatnonzero(scores >= RETRIEVE)
+        return found // len(self.ids), found % len(self.ids), scores[found]
+
     def leaks(self, t: Texts) -> Iterator[tuple]:
         """(row, item_id, score, question's and answer's overlap) of each item that some passage and its neighbours hold."""
         hashes, _, _, rows = plain_words(t)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbwise.functions.text import text_key, tokens, tokens_or_empty
-from crumbwise.operators import analytics, evaluation, explanations, impact, neighbours, quality, reports, segments, training
+from crumbwise.operators import analytics, evaluation, explanations, impact, navigation, neighbours, quality, reports, segments, training
 from crumbwise.operators import features as feat
 from crumbwise.functions.time import utc_day
 from crumbwise.operators.scoring import class_rows, score_column, score_texts
@@ -461,6 +461,11 @@ def store_label_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.store_label_categories(inp.scored(), inp.model())
 
 
+def store_navigation_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's navigation tree mapped to categories by its highest nodes that hold practically one."""
+    return navigation.store_navigation_map(Inputs(spark, tables_dir).scored())
+
+
 def store_similar_stores(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
     """The stores whose category mix is most similar to each store's."""
     inp = Inputs(spark, tables_dir)

@@ -10,6 +10,7 @@ from conftest import data_dir
 from small_tables import World
 
 from crumbwise.operators import analytics, evaluation
+from crumbwise.operators.navigation import store_navigation_map
 from crumbwise.operators.neighbours import most_similar
 from crumbwise.plans import queries as q
 from crumbwise.plans.inputs import Inputs
@@ -80,6 +81,38 @@ def test_labels_of_a_navigation_path(spark, world):
         assert math.isclose(r.probability, means[best])
 
 
+def test_navigation_rules_equal_a_search_from_the_root(spark):
+    rng = random.Random(7)
+    rows = []
+    for _ in range(700):
+        path = [rng.choice(["Home", "home "]), *rng.choices("abc", k=rng.randint(0, 3))]
+        category = 1 if path[1:2] == ["a"] and rng.random() < 0.97 else rng.randrange(4)
+        rows.append((rng.randrange(4), rng.choice([" > ", " / ", "|", "::"]).join(path), rng.choice([0, 1, 3, 20]), 0.1, category, f"c{category}"))
+    rows += [(9, "home > " * 800 + "x", 2, 0.1, 1, "c1"), (9, "home", 2, 0.1, 2, "c2"), (9, "home > home", 1, 0.1, 3, "c3")]
+    below = defaultdict(Counter)
+    kept = []
+    for store, text, n, _, category, _ in rows:
+        if n:
+            path = tuple(x.strip().lower() for x in text.replace("::", ">").replace("|", ">").replace(" / ", ">").split(">"))
+            kept.append((store, path, n, category))
+            for depth in range(1, len(path) + 1):
+                below[store, path[:depth]][category] += n
+    stood = defaultdict(list)
+    for store, path, n, category in kept:
+        settled = [d for d in range(1, len(path) + 1) for c in [below[store, path[:d]]] if 10 * max(c.values()) >= 9 * sum(c.values())]
+        stood[store, path[:settled[0]] if settled else path, not settled].append((n, category))
+    table = spark.createDataFrame(rows, "storeId long, breadCrumbs string, noItems long, coverage double, categoryId long, category string")
+    found = {(r.storeId, tuple(r.path), r.exact): r for r in store_navigation_map(table).collect()}
+    assert found.keys() == stood.keys() and len({exact for _, _, exact in found}) == 2
+    for key, own in stood.items():
+        items = Counter()
+        for n, category in own:
+            items[category] += n
+        r = found[key]
+        assert (r.rows, r["items"]) == (len(own), sum(items.values()))
+        assert items[r.categoryId] == max(items.values()) and r.share == pytest.approx(max(items.values()) / r["items"])
+
+
 def test_explanations_add_up_to_the_winning_score(spark, world):
     parts = defaultdict(dict)
     for r in q.prediction_explanations(spark, world.folder).collect():

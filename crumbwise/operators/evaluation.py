@@ -35,11 +35,18 @@ def _scored_labels(labels: DataFrame, model: LinearModel, lexicon: Lexicon | Non
 
 def accuracy(labels: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
     """rows, correct and accuracy of one model over rows labeled with one of its classes."""
-    scored = _scored_labels(labels, model, lexicon).where("in_model")
-    return scored.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_if(F.col("predicted") == F.col("label")).alias("correct")).select(
-        F.lit(model.model_id).cast("bigint").alias("model_id"), "rows", "correct",
-        F.try_divide(F.col("correct").cast("double"), F.col("rows").cast("double")).alias("accuracy"))
+    return accuracies(labels, [model], lexicon)
+
+
+def accuracies(labels: DataFrame, models: Sequence[LinearModel], lexicon: Lexicon | None) -> DataFrame:
+    """``accuracy`` of each of several models; texts are stemmed once for all."""
+    scored = score_column_by(labels.withColumnRenamed("categoryId", "label"), "breadCrumbs", models, lexicon)
+    known = [F.col("label").isin(list(m.category_ids)) for m in models]
+    counts = scored.agg(*[F.count_if(k).alias(f"rows_{i}") for i, k in enumerate(known)],
+                        *[F.count_if(k & (F.col(f"categoryId_{i}") == F.col("label"))).alias(f"correct_{i}") for i, k in enumerate(known)])
+    each = F.explode(F.array(*[F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"), F.col(f"rows_{i}").alias("rows"),
+                                        F.col(f"correct_{i}").alias("correct")) for i, m in enumerate(models)]))
+    return counts.select(each.alias("m")).select("m.*", F.try_divide(F.col("m.correct").cast("double"), F.col("m.rows").cast("double")).alias("accuracy"))
 
 
 def confusion_matrix(labels: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:

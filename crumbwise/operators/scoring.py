@@ -79,7 +79,8 @@ def score_keys_by(texts: DataFrame, models: Sequence[LinearModel], lexicon: Lexi
     if oov not in OOV_MODES:
         raise ValueError(f"oov must be one of {OOV_MODES}")
     together = _side_by_side(models)
-    weights = broadcast_if_bounded(feature_weights(together), together.n_terms)
+    # A row of weights takes as much memory as one of text for every eight classes or so.
+    weights = broadcast_if_bounded(feature_weights(together), together.n_terms * (1 + together.n_classes // 8))
     rows = term_count_rows(texts, together, lexicon).join(weights, "feature_idx", "left")
     count = F.col("count").cast("double")
     dots = [F.sum(count * F.coalesce(F.get("w", c), F.lit(0.0))).alias(f"_d{c}") for c in range(together.n_classes)]

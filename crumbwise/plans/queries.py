@@ -47,6 +47,11 @@ def _text_weights(rows: DataFrame) -> DataFrame:
         F.col("breadCrumbs").alias(TEXT)).agg(*agg)
 
 
+def _keyed(weights: DataFrame) -> DataFrame:
+    """Text weights with the texts' short keys in place of the texts."""
+    return weights.withColumn(TEXT, text_key(F.col(TEXT)))
+
+
 # ---------------------------------------------------------------- text features
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,12 +79,12 @@ def unstemmed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens the lexicon cannot stem, with occurrences and rows over all crumbs rows."""
     inp = Inputs(spark, tables_dir)
     weights = _text_weights(inp.crumbs)
-    toks = feat.text_tokens(weights.select(TEXT)).where(F.col("token").isNotNull())
+    toks = feat.text_tokens(weights.select(TEXT), keyed=True).where(F.col("token").isNotNull())
     forms = broadcast_if_bounded(inp.lexicon.stems.select(F.col("form").alias("token")),
                                  inp.lexicon.n_forms)
     lost = (toks.join(forms, "token", "left_anti")
             .groupBy(TEXT, "token").agg(F.count(F.lit(1)).alias("c")))
-    return (lost.join(weights, TEXT)
+    return (lost.join(_keyed(weights), TEXT)
             .groupBy("token").agg(F.sum(F.col("c") * F.col("w")).alias("occurrences"),
                                   F.sum("w").alias("rows")))
 
@@ -98,7 +103,7 @@ def cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     weights = _text_weights(inp.crumbs)
     counts = (feat.stem_counts(weights.select(TEXT), inp.lexicon, keyed=True).where(F.col("c") > 0)
-              .join(weights.select(text_key(F.col(TEXT)).alias(TEXT), "w"), TEXT))
+              .join(_keyed(weights).drop("w_items"), TEXT))
     pairs = feat.stem_pairs(counts, carry=("w",))
     per_text = pairs.groupBy(TEXT, F.concat("a", F.lit("_"), "b").alias("pair"), "w").agg(F.sum("n").alias("n"))
     return per_text.groupBy("pair").agg(F.sum(F.col("n") * F.col("w")).alias("occurrences"), F.sum("w").alias("rows"))
@@ -137,10 +142,10 @@ def oov_token_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     weights = _text_weights(inp.accepted())
     model = inp.model()
-    counts = feat.stem_counts(weights.select(TEXT), inp.lexicon).where(F.col("c") > 0)
+    counts = feat.stem_counts(weights.select(TEXT), inp.lexicon, keyed=True).where(F.col("c") > 0)
     vocab = broadcast_if_bounded(model.vocabulary.select(F.col("term").alias("stem")), model.n_terms)
     oov = counts.join(vocab, "stem", "left_anti")
-    return (oov.join(weights, TEXT)
+    return (oov.join(_keyed(weights), TEXT)
             .groupBy("stem").agg(F.sum(F.col("c") * F.col("w")).alias("occurrences"),
                                  F.sum("w").alias("rows"),
                                  F.coalesce(F.sum("w_items"), F.lit(0)).cast("bigint").alias("items")))
@@ -504,8 +509,8 @@ def model_vocabulary_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     model = inp.model()
     weights = _text_weights(inp.accepted())
-    terms = feat.term_counts(weights.select(TEXT), model, inp.lexicon)
-    usage = (terms.join(weights, TEXT)
+    terms = feat.term_count_rows(weights.select(TEXT), model, inp.lexicon).where(F.col("count") > 0)
+    usage = (terms.join(_keyed(weights), TEXT)
              .groupBy("feature_idx").agg(F.sum("w").alias("rows"),
                                          F.sum(F.col("count") * F.col("w")).alias("occurrences"),
                                          F.sum("w_items").alias("items")))
@@ -539,13 +544,8 @@ def store_segments(spark: SparkSession, tables_dir: str, count: int = 20, output
 def model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of every usable model on labeled breadcrumbs."""
     inp = Inputs(spark, tables_dir)
-    labels = inp.evaluation_rows()
-    parts = [evaluation.accuracy(labels, inp.model(mid), inp.lexicon)
-             for mid in models.valid_model_ids(inp.model_docs)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    usable = [inp.model(i) for i in models.valid_model_ids(inp.model_docs)]
+    return evaluation.accuracies(inp.evaluation_rows(), usable, inp.lexicon)
 
 
 def model_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

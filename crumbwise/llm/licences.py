@@ -43,6 +43,20 @@ def _gnu_notices(name: str, kind: str, versions: tuple[str, ...]) -> list[tuple[
     return found
 
 
+def _short_forms() -> list[tuple[str, str]]:
+    """Identifier lines as source files carry them, and abbreviated names of GNU licences."""
+    gnu = [(name, version) for name, _, versions in GNU_LICENCES for version in versions]
+    known = ["MIT", "Apache-2.0", "MPL-2.0", "ISC", "CC0-1.0", "Unlicense", "EPL-2.0", "BSL-1.0", *(f"{name}-{version}" for name, version in gnu),
+             *(f"CC-{code}-{version}" for code, _ in CREATIVE_COMMONS for version in ("2.0", "2.5", "3.0", "4.0"))]
+    found = [(name, f"SPDX-License-Identifier: [{name}]") for name in known]
+    found += [("BSD", f"SPDX-License-Identifier: [BSD-{clauses}-Clause]") for clauses in (2, 3)]
+    for name, version in gnu:
+        v = version.removesuffix(".0")
+        found += [(f"{name}-{version}", f"{verb} under {form}") for verb in ("Licensed", "Released", "Distributed") for form in (
+            f"[{name}v{v}]", f"the [{name}v{v}]", f"[{name} v{v}]", f"the [{name}] [version {v}]")]
+    return found
+
+
 # Licence and a notice that grants it.  Words in brackets must stand in the text as they are here.
 TEMPLATES = [
     ("MIT", "Released under the [MIT] License."),
@@ -59,7 +73,10 @@ TEMPLATES = [
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the [Eclipse] Public License [2.0]"),
+    ("BSL-1.0", "Distributed under the [Boost] Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or [organization] obtaining a copy of the software and accompanying documentation covered by this license"),
     ("All rights reserved", "All rights reserved."),
+    *_short_forms(),
     *(notice for licence in GNU_LICENCES for notice in _gnu_notices(*licence)),
     *((f"CC-{code}", text) for code, kind in CREATIVE_COMMONS for text in (
         f"Licensed under [CC] {code}.", f"This work is licensed under a [Creative] Commons {kind} License.")),
@@ -70,6 +87,7 @@ TEMPLATES = [
 # Words that turn a licence into another one, and what they stand for: a notice has the same ones as its template.
 TERMS = {"lesser": "lesser", "affero": "affero", "nc": "nc", "noncommercial": "nc", "commercial": "nc", "sa": "sa", "sharealike": "sa", "alike": "sa",
          "nd": "nd", "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd"}
+DENIALS = "not never isn aren"  # a notice right after one of these words (``isn't`` counts as two) grants nothing
 
 
 def winnow(hashes: np.ndarray) -> np.ndarray:
@@ -137,6 +155,7 @@ class Templates:
         self.distinct = [set(words) for words in self.words]
         self.marked = [[_words(run) for run in re.findall(r"\[(.*?)\]", text)] for _, text in templates]
         self.terms = {_words(word)[0]: term for word, term in TERMS.items()}
+        self.denials = set(_words(DENIALS))
         self.index = defaultdict(list)
         for k, words in enumerate(self.words):
             for at, print_ in enumerate(runs(np.array(words, np.uint64), RUN).tolist()):  # all runs, as a text's choice depends on its neighbours
@@ -178,7 +197,8 @@ class Templates:
                 name = self._name(k, near[begin:end]) if n >= COVERAGE * len(template) else None
                 if name:
                     first = origin + begin
-                    found.append(Notice(k, score, n / len(template), first, origin + end, first + name[0], first + name[1]))
+                    if self.denials.isdisjoint(words[max(first - 2, 0):first].tolist()):
+                        found.append(Notice(k, score, n / len(template), first, origin + end, first + name[0], first + name[1]))
                     done[k] = origin + end
         return best_of_rivals(found)
 
@@ -188,7 +208,8 @@ def licence_notices(documents: DataFrame, templates=TEMPLATES) -> DataFrame:
 
     Returns doc_id, licence, template (its number in ``templates``), coverage (the share of the template's words matched, at least
     ``COVERAGE``), and start and stop, the bytes of the text it spans.  Where several templates fit the same words, the best
-    aligned one counts; a licence without a known version is named without one.  Case and punctuation don't count.  A null or empty
+    aligned one counts; a licence without a known version is named without one.  Case and punctuation don't count, and a notice
+    right after a denial ("not released under ...") is none.  Whole licence texts can be given as ``templates`` too.  A null or empty
     text has none; repeated rows are each reported, an empty table gives an empty result, and other columns are ignored.
     """
     def run(batches):

@@ -119,6 +119,15 @@ def test_similar_licences_are_told_apart(spark):
         ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
         (f"{work} the MIT License and the GNU General Public License, version 3.", ["MIT", "GPL-3.0"]),
         ("Released under the Sample License.", []),
+        ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("SPDX-License-Identifier: CC-BY-NC-SA-4.0", ["CC-BY-NC-SA-4.0"]),
+        ("SPDX-License-Identifier: BSD-3-Clause", ["BSD"]),
+        ("Licensed under GPLv3.", ["GPL-3.0"]),
+        ("It is released under the LGPL version 2.1.", ["LGPL-2.1"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("It is not released under the MIT License.", []),
+        ("This isn't licensed under the Apache License, Version 2.0.", []),
     ]
     found = licence_notices(documents(spark, [(i, f"ba ke lo. {text} Mi nu ra.") for i, (text, _) in enumerate(notices)])).collect()
     for i, (text, names) in enumerate(notices):

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crumbwise.session import checkpoint_root
+
 
 def durable(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared folder in ``spark.checkpoint.dir``; only where that is unset, to a new local folder."""
+    """Checkpoint to the shared folder in ``spark.checkpoint.dir``, which must be set."""
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp())
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint()
 
 

@@ -41,18 +41,19 @@ def deal(documents: DataFrame, shards: int = 8) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = durable(documents.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                                     F.crc32(text.cast("binary")).alias("text_crc32"), F.unhex(F.md5(text.cast("binary"))).alias("group")))
-    groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
-    total = groups.agg(F.sum("bytes")).first()[0] or 0
-    share = total / (shards * PARTS)
-    bundle = F.when(F.col("bytes") <= share, F.pmod(F.xxhash64("group"), F.lit(shards * PARTS)).cast("string").cast("binary"))
-    groups = groups.select("group", "bytes", F.coalesce(bundle, "group").alias("bundle"))
-    sizes = groups.groupBy("bundle").agg(F.sum("bytes").alias("bytes")).collect()  # 2 * shards * PARTS rows at most
-    placed = schedule({bytes(r.bundle): r.bytes for r in sizes}, shards)
+    groups = durable(rows.groupBy("group").agg(F.sum("size").alias("bytes")))
+    share = (groups.agg(F.sum("bytes")).first()[0] or 0) / (shards * PARTS)
+    bundle = F.pmod(F.xxhash64("group"), F.lit(shards * PARTS))
+    large = {bytes(r.group): r.bytes for r in groups.where(F.col("bytes") > share).collect()}  # shards * PARTS rows at most, as are bundles
+    small = {b"%d" % r.bundle: r.bytes for r in groups.where(F.col("bytes") <= share).groupBy(bundle.alias("bundle")).agg(F.sum("bytes").alias("bytes")).collect()}
+    placed = schedule(large | small, shards)
     spark = documents.sparkSession
-    where = spark.createDataFrame([(bytearray(k), v) for k, v in placed.items()], "bundle binary, shard int")
-    groups = groups.join(F.broadcast(where), "bundle").select("group", "shard")
-
-    rows = durable(rows.join(groups, "group").withColumn("block", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(SLOT_BLOCKS))))
+    alone = spark.createDataFrame([(bytearray(k), placed[k]) for k in large], "group binary, alone int")
+    tied = spark.createDataFrame([(int(k), placed[k]) for k in small], "bundle long, tied int")
+    # A row finds its shard by its own hash, so the copies of one text needn't meet.
+    rows = rows.join(F.broadcast(alone), "group", "left").withColumn("bundle", bundle).join(F.broadcast(tied), "bundle", "left")
+    rows = durable(rows.select("doc_id", "size", "text_crc32", F.coalesce("alone", "tied").alias("shard"),
+                               F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(SLOT_BLOCKS)).alias("block")))
     counts = {(r.shard, r.block): r["count"] for r in rows.groupBy("shard", "block").count().collect()}  # shards * SLOT_BLOCKS rows at most
     first, base = {}, [0] * shards
     for (shard, block), n in sorted(counts.items()):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crumbwise.functions.scoring import first_max_index, sigmoid
@@ -14,11 +14,15 @@ from crumbwise.sources.lexicon import Lexicon
 from crumbwise.sources.model import LinearModel
 
 
-def _winner(scores: list) -> F.Column:
-    """The most probable class of linear scores, as in scoring."""
-    odds = [sigmoid(z) for z in scores]
-    total = sum(odds[1:], odds[0])
-    return first_max_index([F.try_divide(x, total) for x in odds])
+def _with_winner(df: DataFrame, scores: list[Column], name: str) -> DataFrame:
+    """Add the most probable class of linear scores, as in scoring.  Each step has columns of its own, or Spark would copy
+    all steps before it into every class."""
+    df = df.select("*", *[sigmoid(z).alias(f"_s{c}") for c, z in enumerate(scores)])
+    odds = [F.col(f"_s{c}") for c in range(len(scores))]
+    df = df.withColumn("_total", sum(odds[1:], odds[0]))
+    df = df.select("*", *[F.try_divide(x, F.col("_total")).alias(f"_p{c}") for c, x in enumerate(odds)])
+    shares = [f"_p{c}" for c in range(len(scores))]
+    return df.withColumn(name, first_max_index([F.col(p) for p in shares])).drop("_total", *shares, *(f"_s{c}" for c in range(len(scores))))
 
 
 def vocabulary_term_impact(rows: DataFrame, model: LinearModel, lexicon: Lexicon | None) -> DataFrame:
@@ -38,10 +42,10 @@ def vocabulary_term_impact(rows: DataFrame, model: LinearModel, lexicon: Lexicon
     parts = found.select(TEXT, "feature_idx", count.alias("count"), *[(count * F.coalesce(F.get("w", c), F.lit(0.0))).alias(f"_w{c}") for c in range(k)])
     sums = parts.groupBy(TEXT).agg(F.count(F.lit(1)).alias("n_terms"), F.sum(F.col("count") * F.col("count")).alias("squares"),
                                    *[F.sum(f"_w{c}").alias(f"_d{c}") for c in range(k)])
-    sums = sums.withColumn("now", _winner([F.lit(b) + F.col(f"_d{c}") / F.sqrt("squares") for c, b in enumerate(model.intercepts)]))
+    sums = _with_winner(sums, [F.lit(b) + F.col(f"_d{c}") / F.sqrt("squares") for c, b in enumerate(model.intercepts)], "now")
     rest = F.sqrt(F.col("squares") - F.col("count") * F.col("count"))  # whole numbers, so exact
     without = [F.lit(b) + F.try_divide(F.col(f"_d{c}") - F.col(f"_w{c}"), rest) for c, b in enumerate(model.intercepts)]
-    judged = parts.join(sums, TEXT).select(TEXT, "feature_idx", (F.col("n_terms") == 1).alias("lost"), "now", _winner(without).alias("then"))
+    judged = _with_winner(parts.join(sums, TEXT), without, "then").select(TEXT, "feature_idx", (F.col("n_terms") == 1).alias("lost"), "now", "then")
     changed = ~F.col("lost") & (F.col("then") != F.col("now"))
     impact = judged.withColumn("changed", changed).join(texts, TEXT).groupBy("feature_idx").agg(
         F.sum("rows").alias("rows"), *[F.sum(F.when(F.col(kind), F.col(c))).alias(f"{kind}_{c}") for kind in ("lost", "changed") for c in ("rows", "items")])

@@ -36,7 +36,7 @@ def store_navigation_map(scored: DataFrame, percent: int = 90) -> DataFrame:
     """
     kept = filter_covered(scored).select("storeId", path_labels(F.col("breadCrumbs")).alias("path"), "noItems", "categoryId", "category")
     paths = kept.groupBy("storeId", "path", "categoryId", "category").agg(F.count(F.lit(1)).alias("rows"), F.sum("noItems").alias("items"))
-    paths = paths.withColumn("keys", _prefix_keys(F.col("path"))).withColumn("key", F.element_at("keys", -1))
+    paths = paths.withColumn("keys", _prefix_keys(F.col("path"))).withColumn("key", F.try_element_at("keys", F.lit(-1)))
 
     nodes = paths.select("storeId", F.posexplode("keys").alias("depth", "node"), "categoryId", "category", "rows", "items")
     settled = _prevailing(nodes, "storeId", "depth", "node").where(100 * F.col("best.items") >= percent * F.col("items")).select("storeId", "depth", "node")

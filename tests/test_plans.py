@@ -4,6 +4,7 @@ of texts before all per-text work."""
 import pytest
 from conftest import data_dir
 
+from crumbwise.operators import features
 from crumbwise.plans import queries as q
 
 
@@ -23,3 +24,13 @@ def test_scan_prunes_columns(spark):
     df = q.store_predictions(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<storeId:bigint,storeName:string,breadCrumbs:string,noItems:bigint>" in plan
+
+
+def test_texts_are_dealt_out_by_their_length(spark, monkeypatch):
+    """A task unfolds each of its texts into many rows, so more text takes more tasks, however small its bytes."""
+    rows = spark.range(400).selectExpr("concat('home > books ', id) AS breadCrumbs")
+    monkeypatch.setattr(features, "CHARACTERS_PER_TASK", 200)
+    tokens = features.text_tokens(features.distinct_texts(rows), keyed=True)
+    counts = tokens.groupBy("text").count()
+    assert tokens.rdd.getNumPartitions() == counts.rdd.getNumPartitions() >= 30
+    assert counts.count() == 400

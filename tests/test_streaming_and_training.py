@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crumbwise.operators import evaluation, reports
 from crumbwise.operators.quality import latest_crawl_snapshot
 from crumbwise.operators.scoring import score_column
-from crumbwise.operators.training import model_document, train_ovr_model
+from crumbwise.operators.training import cross_validate, model_document, train_ovr_model
 from crumbwise.plans.inputs import Inputs, release
 from crumbwise.session import scratch_dir
 from crumbwise.sources.crumbs import split_valid
@@ -122,6 +122,12 @@ def test_a_model_trained_on_the_given_labels_is_as_good_as_the_published_one(spa
     assert new >= old - 0.02
 
 
+def test_cross_validation_predicts_rows_that_no_model_learned_from(spark):
+    _, model, _, _ = golden(spark)
+    found = cross_validate(_labels(spark, 90, 0), model, load_lexicon(lexicon_lines(spark)), min_texts=1, max_iter=20, max_labels=60)
+    assert sorted(r.label_id for r in found.collect()) == list(range(90))
+
+
 def test_released_inputs_are_read_again(spark, tmp_path):
     folder = str(tmp_path)
     for version in (1, 2):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crumbwise.functions.text import path_labels
 from crumbwise.operators.reports import filter_covered
+from crumbwise.session import stored
 
 
 def _prefix_keys(path: Column) -> Column:
@@ -35,7 +36,8 @@ def store_navigation_map(scored: DataFrame, percent: int = 90) -> DataFrame:
     proportion to its labels.
     """
     kept = filter_covered(scored).select("storeId", path_labels(F.col("breadCrumbs")).alias("path"), "noItems", "categoryId", "category")
-    paths = kept.groupBy("storeId", "path", "categoryId", "category").agg(F.count(F.lit(1)).alias("rows"), F.sum("noItems").alias("items"))
+    sums = kept.groupBy("storeId", "path", "categoryId", "category").agg(F.count(F.lit(1)).alias("rows"), F.sum("noItems").alias("items"))
+    paths = stored(sums, "navigation-paths")  # read three times below, so texts are scored once
     paths = paths.withColumn("keys", _prefix_keys(F.col("path"))).withColumn("key", F.try_element_at("keys", F.lit(-1)))
 
     nodes = paths.select("storeId", F.posexplode("keys").alias("depth", "node"), "categoryId", "category", "rows", "items")

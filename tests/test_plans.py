@@ -26,6 +26,11 @@ def test_scan_prunes_columns(spark):
     assert "ReadSchema: struct<storeId:bigint,storeName:string,breadCrumbs:string,noItems:bigint>" in plan
 
 
+def test_two_models_are_compared_in_one_pass_over_the_texts(spark):
+    agreement, one_model = (plan_text(query(spark, data_dir("sf0.001"))) for query in (q.model_version_agreement, q.breadcrumb_predictions))
+    assert agreement.count("regexp_extract_all") == one_model.count("regexp_extract_all") > 0
+
+
 def test_texts_are_dealt_out_by_their_length(spark, monkeypatch):
     """A task unfolds each of its texts into many rows, so more text takes more tasks, however small its bytes."""
     rows = spark.range(400).selectExpr("concat('home > books ', id) AS breadCrumbs")

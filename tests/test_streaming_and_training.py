@@ -1,13 +1,16 @@
 """Streams over a folder that receives files, and fitting a model from labels."""
 
+import pickle
 import random
 from datetime import datetime
 
+import numpy as np
 from conftest import data_dir
 from fixtures import GOLDEN_MODEL, GOLDEN_ROWS, golden, lexicon_lines, model_docs
+from pyspark import RDD
 from pyspark.sql import functions as F
 
-from crumbwise.operators import evaluation, reports
+from crumbwise.operators import evaluation, reports, training
 from crumbwise.operators.quality import latest_crawl_snapshot
 from crumbwise.operators.scoring import score_column
 from crumbwise.operators.training import cross_validate, model_document, train_ovr_model
@@ -134,3 +137,28 @@ def test_released_inputs_are_read_again(spark, tmp_path):
         model_docs(spark, [(version, GOLDEN_MODEL)]).write.mode("overwrite").parquet(f"{folder}/model_docs.parquet")
         assert Inputs(spark, folder).model().model_id == version
         release(spark, folder)
+
+
+def test_fitting_passes_no_slopes_of_features_through_the_driver(spark, monkeypatch):
+    """However many parts and steps: the same weights, and the driver gets less than one step's slopes take."""
+    features = 3_000
+    rows = spark.range(400).select(
+        F.unhex(F.md5(F.col("id").cast("string"))).alias("text"), (F.col("id") % 4).cast("int").alias("label"), F.lit(-1).alias("fold"), F.lit(1).cast("bigint").alias("weight"),
+        F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.struct(
+            ((F.col("id") % 4 + 4 * i * (F.col("id") + 1)) % features).cast("int").alias("feature_idx"), F.lit(1).cast("bigint").alias("n"))).alias("features"))
+    rows = rows.withColumn("features", F.array_distinct("features"))
+    known = np.ones((features, 1), np.float32)
+    whole = training.fit(rows, known, 4, 1e-4, 12)
+    got, collect = [], RDD.collect
+
+    def collected(rdd):
+        got.append(collect(rdd))
+        return got[-1]
+
+    monkeypatch.setattr(RDD, "collect", collected)
+    monkeypatch.setattr(training, "ROWS_PER_PARTITION", 150)
+    in_parts = training.fit(rows, known, 4, 1e-4, 12)
+    np.testing.assert_allclose(in_parts, whole, atol=1e-3)
+    assert np.abs(whole).max() > 0.1
+    # What bounds the curvature is collected once: one number for each feature, with no classes.
+    assert sum(len(pickle.dumps(x)) for x in got) < whole.nbytes

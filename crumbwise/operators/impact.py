@@ -9,7 +9,7 @@ from crumbwise.functions.scoring import first_max_index, sigmoid
 from crumbwise.functions.text import text_key
 from crumbwise.operators.features import TEXT, distinct_texts, term_count_rows
 from crumbwise.operators.scoring import feature_weights
-from crumbwise.session import broadcast_if_bounded
+from crumbwise.session import broadcast_if_bounded, stored
 from crumbwise.sources.lexicon import Lexicon
 from crumbwise.sources.model import LinearModel
 
@@ -29,16 +29,21 @@ def vocabulary_term_impact(rows: DataFrame, model: LinearModel, lexicon: Lexicon
     """One row per vocabulary term, each judged as if only it were missing: term, feature_idx, rows that have it, and of those
     the rows (and items) left without any term, and those that would change category.
 
-    ``rows`` are accepted breadcrumb rows; those without items don't count.  A text's class sums are taken once.  Taking a
-    term away subtracts its part from them and scales the rest to unit length anew, so a text costs one step per
-    term it has, not one scoring per term.
+    ``rows`` are accepted breadcrumb rows; those without items don't count.  Texts with the same terms, each equally often, fare
+    alike (case, order and unknown words don't matter), so they are judged together; these groups are written before they are judged,
+    as two steps read them.  A group's class sums are taken once.  Taking a term away subtracts its part from them and scales the
+    rest to unit length anew, so a group costs one step per term it has, not one scoring per term.
     """
     k = model.n_classes
     rows = rows.where(F.col("noItems") > 0)
     texts = rows.groupBy(text_key(F.col("breadCrumbs")).alias(TEXT)).agg(F.count(F.lit(1)).alias("rows"), F.sum("noItems").alias("items"))
     weights = broadcast_if_bounded(feature_weights(model), model.n_terms)
     count = F.col("count").cast("double")
-    found = term_count_rows(distinct_texts(rows), model, lexicon).where(F.col("count") > 0).join(weights, "feature_idx", "left")
+    terms = term_count_rows(distinct_texts(rows), model, lexicon).where(F.col("count") > 0).groupBy(TEXT).agg(
+        F.array_sort(F.collect_list(F.struct("feature_idx", "count"))).alias("terms"))
+    alike = terms.join(texts, TEXT).groupBy("terms").agg(F.sum("rows").alias("rows"), F.sum("items").alias("items"))
+    texts = stored(alike.withColumn(TEXT, text_key(F.col("terms").cast("string"))), "texts-by-terms")
+    found = texts.select(TEXT, F.inline("terms")).join(weights, "feature_idx", "left")
     parts = found.select(TEXT, "feature_idx", count.alias("count"), *[(count * F.coalesce(F.get("w", c), F.lit(0.0))).alias(f"_w{c}") for c in range(k)])
     sums = parts.groupBy(TEXT).agg(F.count(F.lit(1)).alias("n_terms"), F.sum(F.col("count") * F.col("count")).alias("squares"),
                                    *[F.sum(f"_w{c}").alias(f"_d{c}") for c in range(k)])
@@ -47,7 +52,7 @@ def vocabulary_term_impact(rows: DataFrame, model: LinearModel, lexicon: Lexicon
     without = [F.lit(b) + F.try_divide(F.col(f"_d{c}") - F.col(f"_w{c}"), rest) for c, b in enumerate(model.intercepts)]
     judged = _with_winner(parts.join(sums, TEXT), without, "then").select(TEXT, "feature_idx", (F.col("n_terms") == 1).alias("lost"), "now", "then")
     changed = ~F.col("lost") & (F.col("then") != F.col("now"))
-    impact = judged.withColumn("changed", changed).join(texts, TEXT).groupBy("feature_idx").agg(
+    impact = judged.withColumn("changed", changed).join(texts.drop("terms"), TEXT).groupBy("feature_idx").agg(
         F.sum("rows").alias("rows"), *[F.sum(F.when(F.col(kind), F.col(c))).alias(f"{kind}_{c}") for kind in ("lost", "changed") for c in ("rows", "items")])
     numbers = ["rows", "lost_rows", "lost_items", "changed_rows", "changed_items"]
     return model.vocabulary.join(impact, "feature_idx", "left").select(

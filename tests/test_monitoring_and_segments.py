@@ -68,6 +68,13 @@ def test_without_any_model_only_rows_are_counted(spark, world):
     assert [tuple(r)[1:5] for r in evaluation.live_model_report(crawl, labels, [], None).collect()] == [(None, 1, 0, 2)]
 
 
+def test_impact_counts_terms_once(spark, world):
+    """What judges the terms reads counted terms; it doesn't split texts into words again."""
+    inputs = Inputs(spark, world.folder)
+    plan = vocabulary_term_impact(inputs.accepted(), inputs.model(), inputs.lexicon)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan
+
+
 def test_impact_equals_scoring_with_a_smaller_vocabulary(spark, world):
     inputs = Inputs(spark, world.folder)
     found = {r.term: r for r in vocabulary_term_impact(inputs.accepted(), inputs.model(), inputs.lexicon).collect()}

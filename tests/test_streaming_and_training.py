@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 from conftest import data_dir
 from fixtures import GOLDEN_MODEL, GOLDEN_ROWS, golden, lexicon_lines, model_docs
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from crumbwise.operators import evaluation, reports, training
@@ -131,6 +131,32 @@ def test_cross_validation_predicts_rows_that_no_model_learned_from(spark):
     assert sorted(r.label_id for r in found.collect()) == list(range(90))
 
 
+def test_cross_validation_passes_neither_vocabulary_nor_weights_through_the_driver(spark, monkeypatch):
+    _, model, _, _ = golden(spark)
+    ids = list(model.category_ids)
+    # Made-up words: with twenty of its own, each text brings about two hundred terms.
+    texts = [" ".join([f"kind{i % 3}", *(f"own{i}x{j}" for j in range(20))]) for i in range(45)]
+    labels = spark.createDataFrame([(i, text, ids[i % 3]) for i, text in enumerate(texts)], "label_id bigint, breadCrumbs string, categoryId bigint")
+    passed = []
+
+    def watched(real, returned):
+        def run(self, *args):
+            result = real(self, *args)
+            passed.append(len(pickle.dumps(result if returned else args)))
+            return result
+        return run
+
+    for owner, name, returned in ((SparkContext, "broadcast", False), (RDD, "collect", True), (type(labels), "toArrow", True)):
+        monkeypatch.setattr(owner, name, watched(getattr(owner, name), returned))
+    monkeypatch.setattr(training, "ROWS_PER_PARTITION", 20)
+    found = cross_validate(labels, model, None, min_texts=1, max_iter=8).collect()
+    assert sorted(r.label_id for r in found) == list(range(45))
+    assert all(r.predicted_categoryId == r.categoryId for r in found)
+    assert len({r.fold for r in found}) > 1
+    # One number for each of 9,000 terms would take more.
+    assert 0 < sum(passed) < 30_000
+
+
 def test_released_inputs_are_read_again(spark, tmp_path):
     folder = str(tmp_path)
     for version in (1, 2):
